@@ -141,3 +141,14 @@ def candles_from_1s(one_second: DataFrame, widths: list[str] | None = None) -> D
         )
         parts.append(c)
     return reduce(DataFrame.unionByName, parts)
+
+
+def partials_all_widths(rows: DataFrame, by: list[str] | None = None, keep_nulls: bool = False) -> DataFrame:
+    """Partial candles of every width, with a ``width`` column and their order keys, grouped also by ``by``."""
+    by = by or []
+    one = partial_candles(rows, 1, keep_nulls, by=by)
+    parts = []
+    for w, secs in WIDTHS.items():
+        c = one if w == "1s" else merge_candles(one, secs, by=by)
+        parts.append(c.select(*by, F.lit(w).alias("width"), "symbol", "ts", "open", "high", "low", "close", "volume", "open_key", "close_key"))
+    return reduce(DataFrame.unionByName, parts)

@@ -240,19 +240,7 @@ def partial_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Partial candles of all widths per broker hour (stand-in micro-batches), with order keys."""
     msgs = _messages(spark, folder).withColumn("batch", F.date_trunc("hour", F.col("broker_ts")))
     rows = FT.load_features(FT.decode_feature_messages(msgs, keep=["batch"]), keep=["batch"])
-    return partials_all_widths(rows, by=["batch"])
-
-
-def partials_all_widths(rows: DataFrame, by: list[str], keep_nulls: bool = False) -> DataFrame:
-    """Partial candles of every width with a ``width`` column, grouped additionally by ``by``."""
-    from functools import reduce
-
-    one = C.partial_candles(rows, 1, keep_nulls, by=by)
-    parts = []
-    for w, secs in C.WIDTHS.items():
-        c = one if w == "1s" else C.merge_candles(one, secs, by=by)
-        parts.append(c.select(*by, F.lit(w).alias("width"), "symbol", "ts", "open", "high", "low", "close", "volume", "open_key", "close_key"))
-    return reduce(DataFrame.unionByName, parts)
+    return C.partials_all_widths(rows, by=["batch"])
 
 
 def merge_candles(spark: SparkSession, folder: str) -> DataFrame:
