@@ -65,6 +65,16 @@ def decimal_rule(v: Column) -> Column:
     )
 
 
+def decimal_from_text(text: Column) -> Column:
+    """The decimal rule on a value already rendered as text (a JSON string's content or a number's text).
+
+    Numbers render as their decimal or double spelling and pass the literal
+    check; ``Infinity``, ``NaN``, booleans and JSON objects do not.
+    """
+    t = trim_ws(text)
+    return F.when(t.rlike(DECIMAL_LITERAL), t.try_cast(DECIMAL_TYPE))
+
+
 def bigint_rule(v: Column) -> Column:
     """A JSON integer, or integer text, that fits a BIGINT; otherwise null."""
     k = kind(v)

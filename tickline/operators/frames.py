@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.json_values import (
     bigint_rule,
-    decimal_rule,
+    decimal_from_text,
     is_json_string,
     json_text,
     trim_ws,
@@ -23,6 +23,8 @@ from tickline.operators.staging import pin
 from tickline.schemas import TICKER_DECIMALS, TICKER_FIELDS
 
 TICKER_STRUCT = "struct<" + ", ".join(f"{f}: variant" for f in TICKER_FIELDS) + ">"
+# The ticker as extracted for typing: the product id keeps its JSON type, decimals are read as text.
+TICKER_TEXT_STRUCT = "struct<product_id: variant, " + ", ".join(f"{f}: string" for f in TICKER_DECIMALS) + ">"
 ENVELOPE_STRUCT = "struct<timestamp: variant, sequence_num: variant, events: variant>"
 
 STATUS_OK = "ok"
@@ -44,25 +46,25 @@ def _as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def _as_ticker(v: Column) -> Column:
-    """Ticker object as a struct of VARIANT fields; null when ``v`` is not an object."""
-    return F.try_variant_get(v, "$", TICKER_STRUCT)
-
-
 def ticker_objects(event: Column) -> Column:
     """The ``tickers`` of one event as an array of ticker structs (null for non-object elements).
 
     Casting the whole array at once is the fast path; only an array holding a
     non-object element falls back to casting element by element.
     """
-    whole = F.try_variant_get(event, "$.tickers", "array<" + TICKER_STRUCT + ">")
-    each = F.transform(F.try_variant_get(event, "$.tickers", "array<variant>"), _as_ticker)
+    whole = F.try_variant_get(event, "$.tickers", "array<" + TICKER_TEXT_STRUCT + ">")
+    each = F.transform(F.try_variant_get(event, "$.tickers", "array<variant>"), _as_text_ticker)
     return F.coalesce(whole, each)
 
 
+def _as_text_ticker(v: Column) -> Column:
+    """Ticker object with decimals as text; null when ``v`` is not an object."""
+    return F.try_variant_get(v, "$", TICKER_TEXT_STRUCT)
+
+
 def _typed_ticker(t: Column) -> list[Column]:
     return [json_text(t.getField("product_id")).alias("product_id")] + [
-        decimal_rule(t.getField(d)).alias(d) for d in TICKER_DECIMALS
+        decimal_from_text(t.getField(d)).alias(d) for d in TICKER_DECIMALS
     ]
 
 
@@ -109,7 +111,7 @@ def _first_ticker_variant(v: Column) -> Column:
 def _first_tickers(frames: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
     """``keep`` plus ``_tv`` (first ticker VARIANT) and ``_t`` (its struct), only frames that have one."""
     staged = frames.select(*keep, _first_ticker_variant(parse_json(F.col(value_col))).alias("_tv"))
-    staged = pin(staged.select(*keep, "_tv", _as_ticker(F.col("_tv")).alias("_t")), ["_tv", "_t"])
+    staged = pin(staged.select(*keep, "_tv", _as_text_ticker(F.col("_tv")).alias("_t")), ["_tv", "_t"])
     return staged.where(F.col("_t").isNotNull())
 
 
@@ -124,10 +126,10 @@ def first_ticker(frames: DataFrame, value_col: str = "value", keep: list[str] |
 
 
 def _validity(t: Column) -> Column:
-    """Strict ticker check: product id is a JSON string and all five decimals pass the decimal rule."""
+    """Strict ticker check (``t`` from ``TICKER_TEXT_STRUCT``): string product id, five usable decimals."""
     ok = is_json_string(t.getField("product_id"))
     for d in TICKER_DECIMALS:
-        ok = ok & decimal_rule(t.getField(d)).isNotNull()
+        ok = ok & decimal_from_text(t.getField(d)).isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 
@@ -167,55 +169,35 @@ def _is_falsy(v: Column) -> Column:
 
 
 def with_gate(frames: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_status`` and ``_t`` (the first ticker as a struct of VARIANTs) as the ingest gate sees the frame.
+    """Add ``_status`` and ``_t`` (the first ticker, decimals as text) as the ingest gate sees the frame.
 
     invalid_json: not JSON.  no_ticker: an object without ``events``, or whose
     ``events[0]`` is an object with no tickers.  ok: the first ticker exists
     and is valid.  invalid_ticker: everything else (events null, empty or not
     an array, a non-object first event or ticker, a failed check).
 
-    The work is staged over several projections so the frame is parsed once
-    and each projection stays small enough for whole-stage code generation.
+    Most frames have a first ticker object, found with one path lookup; the
+    finer classification only runs for the others.
     """
     cols = frames.columns
     v = frames.select(*cols, parse_json(F.col(value_col)).alias("_v"))
-    env = v.select(*cols, F.col("_v").isNull().alias("_bad_json"), F.try_variant_get(F.col("_v"), "$", "struct<events: variant>").alias("_env"))
-    ev = env.select(
-        *cols,
-        "_bad_json",
-        F.col("_env").isNull().alias("_not_object"),
-        F.col("_env").getField("events").isNull().alias("_no_events"),
-        F.try_variant_get(F.get(_as_array(F.col("_env").getField("events")), 0), "$", "struct<tickers: variant>").alias("_e0"),
-    )
-    tk = ev.select(
-        *cols,
-        "_bad_json",
-        "_not_object",
-        "_no_events",
-        F.col("_e0").isNull().alias("_e0_missing"),
-        F.col("_e0").getField("tickers").alias("_tickers"),
-    )
-    t0 = tk.select(
-        *cols,
-        "_bad_json",
-        "_not_object",
-        "_no_events",
-        "_e0_missing",
-        F.coalesce(_is_falsy(F.col("_tickers")), F.lit(False)).alias("_no_tickers"),
-        _as_ticker(F.get(_as_array(F.col("_tickers")), 0)).alias("_t"),
+    t = pin(v.select(*cols, "_v", F.try_variant_get(F.col("_v"), "$.events[0].tickers[0]", TICKER_TEXT_STRUCT).alias("_t")), ["_v", "_t"])
+    vv = F.col("_v")
+    env = F.try_variant_get(vv, "$", "struct<events: variant>")
+    e0 = F.try_variant_get(vv, "$.events[0]", "struct<tickers: variant>")
+    without_ticker = (
+        F.when(env.isNull(), F.lit(STATUS_INVALID_TICKER))
+        .when(env.getField("events").isNull(), F.lit(STATUS_NO_TICKER))
+        .when(e0.isNull(), F.lit(STATUS_INVALID_TICKER))
+        .when(F.coalesce(_is_falsy(e0.getField("tickers")), F.lit(False)), F.lit(STATUS_NO_TICKER))
+        .otherwise(F.lit(STATUS_INVALID_TICKER))
     )
     status = (
-        F.when(F.col("_bad_json"), F.lit(STATUS_INVALID_JSON))
-        .when(F.col("_not_object"), F.lit(STATUS_INVALID_TICKER))
-        .when(F.col("_no_events"), F.lit(STATUS_NO_TICKER))
-        .when(F.col("_e0_missing"), F.lit(STATUS_INVALID_TICKER))
-        .when(F.col("_no_tickers"), F.lit(STATUS_NO_TICKER))
-        .when(F.col("_t").isNull(), F.lit(STATUS_INVALID_TICKER))
-        .when(F.col("_valid"), F.lit(STATUS_OK))
-        .otherwise(F.lit(STATUS_INVALID_TICKER))
+        F.when(vv.isNull(), F.lit(STATUS_INVALID_JSON))
+        .when(F.col("_t").isNotNull(), F.when(_validity(F.col("_t")), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_INVALID_TICKER)))
+        .otherwise(without_ticker)
     )
-    checked = t0.select(*cols, "_bad_json", "_not_object", "_no_events", "_e0_missing", "_no_tickers", "_t", _validity(F.col("_t")).alias("_valid"))
-    return pin(checked.select(*cols, status.alias("_status"), "_t"), ["_status", "_t"])
+    return pin(t.select(*cols, status.alias("_status"), "_t"), ["_status", "_t"])
 
 
 def frame_status(frames: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -261,7 +243,7 @@ def string_product_ids(env: Column) -> Column:
     per_event = F.transform(
         events,
         lambda e: F.transform(
-            F.coalesce(ticker_objects(e), F.array().cast("array<" + TICKER_STRUCT + ">")),
+            F.coalesce(ticker_objects(e), F.array().cast("array<" + TICKER_TEXT_STRUCT + ">")),
             lambda t: F.when(is_json_string(t.getField("product_id")), json_text(t.getField("product_id"))),
         ),
     )

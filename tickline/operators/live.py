@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.json_values import decimal_rule, is_json_string, json_text, number_literal, trim_ws
-from tickline.operators.frames import TICKER_STRUCT, parse_json, ticker_objects
+from tickline.functions.json_values import decimal_from_text, decimal_rule, is_json_string, json_text, number_literal, trim_ws
+from tickline.operators.frames import parse_json, ticker_objects
 from tickline.operators.staging import pin
 from tickline.schemas import ENRICHED_EXTRA, TICKER_DECIMALS, TICKER_FIELDS
 
@@ -93,7 +93,7 @@ def enrich_tickers(frames: DataFrame, value_col: str = "value") -> DataFrame:
     per_ticker = per_event.select("msg_id", F.explode(ticker_objects(F.col("_ev"))).alias("_t"))
     staged = per_ticker.where(F.col("_t").isNotNull())
     tc = F.col("_t")
-    dec = {d: decimal_rule(tc.getField(d)) for d in TICKER_DECIMALS}
+    dec = {d: decimal_from_text(tc.getField(d)) for d in TICKER_DECIMALS}
     ok = is_json_string(tc.getField("product_id"))
     for d in TICKER_DECIMALS:
         ok = ok & dec[d].isNotNull()
@@ -108,10 +108,7 @@ def enrich_tickers(frames: DataFrame, value_col: str = "value") -> DataFrame:
     return staged.select(
         "msg_id",
         json_text(tc.getField("product_id")).alias("product_id"),
-        *[
-            F.when(is_json_string(tc.getField(d)), trim_ws(json_text(tc.getField(d)))).otherwise(json_text(tc.getField(d))).alias(d)
-            for d in TICKER_DECIMALS
-        ],
+        *[trim_ws(tc.getField(d)).alias(d) for d in TICKER_DECIMALS],
         _plain(ask - bid).alias("spread"),
         _plain((bid + ask) / F.lit(2)).alias("mid"),
         _plain(imb).alias("imbalance"),

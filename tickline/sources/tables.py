@@ -22,8 +22,19 @@ CANDLE_TABLES = {"1s": "candles_1s", "1m": "candles_1m", "5m": "candles_5m", "15
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """A landed table ``<folder>/<name>.parquet``.
+
+    When the table arrives in fewer input splits than the cluster has cores
+    (one large file with one row group, say), the rows are dealt round-robin
+    over all cores so the JSON parsing that follows is not serialised on one
+    task.  Big tables arrive in far more splits than cores and are left as
+    they are, with no shuffle.
+    """
+    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def use_utc(spark: SparkSession) -> None:
