@@ -20,9 +20,9 @@ COLLECTOR_ZONE = "-05:00"
 PRODUCT_LIST_LIMIT = 10_000
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
+def _raw(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     TB.use_utc(spark)
-    return TB.read_table(spark, folder, "raw_frames")
+    return TB.read_table(spark, folder, "raw_frames", spread=spread)
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def archive_records(spark: SparkSession, folder: str) -> DataFrame:
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every non-empty raw frame under exchange/year/month/day/hour and read it back."""
     out = TB.run_folder(spark, "raw_archive")
-    records = FR.with_archive_keys(FR.archive_records(_raw(spark, folder), EXCHANGE, ingest_time=F.col("broker_ts")))
+    records = FR.with_archive_keys(FR.archive_records(_raw(spark, folder, spread=False), EXCHANGE, ingest_time=F.col("broker_ts")))
     TB.write_archive(records, out)
     return TB.read_archive(spark, out)
 
@@ -109,7 +109,7 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
 def archive_relayout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the old collector's archive into the UTC exchange/year/month/day/hour layout."""
     TB.use_utc(spark)
-    legacy = TB.read_table(spark, folder, "legacy_archive")
+    legacy = TB.read_table(spark, folder, "legacy_archive", spread=False)
     out = TB.run_folder(spark, "archive_relayout")
     TB.write_archive(relayout_records(legacy), out)
     return TB.read_archive(spark, out)

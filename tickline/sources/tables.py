@@ -21,18 +21,19 @@ from tickline.schemas import ARCHIVE_PARTITIONS, CANDLE_COLUMNS, FEATURE_TABLE_C
 CANDLE_TABLES = {"1s": "candles_1s", "1m": "candles_1m", "5m": "candles_5m", "15m": "candles_15m"}
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """A landed table ``<folder>/<name>.parquet``.
 
     When the table arrives in fewer input splits than the cluster has cores
     (one large file with one row group, say), the rows are dealt round-robin
     over all cores so the JSON parsing that follows is not serialised on one
     task.  Big tables arrive in far more splits than cores and are left as
-    they are, with no shuffle.
+    they are, with no shuffle.  ``spread=False`` keeps the file order (for
+    jobs that only copy rows, where order means fewer output files).
     """
     df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if spread and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
@@ -62,21 +63,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def _layout(df: DataFrame, keys: list[str]) -> DataFrame:
     """Range-partition on the full sort key, then sort inside each task.
 
-    Ranging on (date, symbol, time) rather than hashing on the symbol keeps a
-    hot symbol spread over many tasks; each output file then holds one sorted
-    run of its date partition.
+    Used for aggregated (small) tables.  Ranging on (date, symbol, time)
+    rather than hashing on the symbol keeps a hot symbol spread over many
+    tasks; each output file then holds one sorted run of its date partition.
     """
     return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
 
 
 def write_feature_table(rows: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
-    """Write feature-table rows partitioned by date, sorted by symbol and exchange time.
+    """Write feature-table rows partitioned by date, each file sorted by symbol and exchange time.
 
-    Re-running over the same input replaces the date partitions it covers
-    (dynamic partition overwrite), so the rows are never written twice.
+    Each task sorts its own rows; there is no shuffle and no sampling pass
+    over the (expensive to recompute) input.  Ticks arrive in time order, so
+    a task touches few dates and writes few files.  Re-running over the same
+    input replaces the date partitions it covers (dynamic partition
+    overwrite), so the rows are never written twice.
     """
     (
-        _layout(rows.select(*FEATURE_TABLE_COLUMNS), ["date", "symbol", "exchange_ts_ns", "sequence_num"])
+        rows.select(*FEATURE_TABLE_COLUMNS)
+        .sortWithinPartitions("date", "symbol", "exchange_ts_ns", "sequence_num")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -145,13 +150,12 @@ def write_archive(records: DataFrame, path: str, max_records_per_file: int = 500
     """Write archive records as Parquet under exchange/year/month/day/hour directories.
 
     ``records`` already carries the directory keys.  No file holds more than
-    ``max_records_per_file`` rows (the collector's flush size).  Records are
-    range-partitioned on ingest time so each task writes a few consecutive
-    hours instead of a file into every hour directory.
+    ``max_records_per_file`` rows (the collector's flush size).  Frames
+    arrive in time order, so each task's rows fall in a few consecutive hours;
+    a local sort on the directory keys writes them without a shuffle.
     """
     (
-        records.repartitionByRange(F.col("exchange"), F.col("ingest_time"))
-        .sortWithinPartitions(*ARCHIVE_PARTITIONS)
+        records.sortWithinPartitions(*ARCHIVE_PARTITIONS, "ingest_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)

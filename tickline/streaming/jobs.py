@@ -79,9 +79,9 @@ def feature_stream(frames: DataFrame, topic_path: str, checkpoint: str, trigger:
 
 
 def _write_by_batch(df: DataFrame, path: str, partitions: list[str], sort: list[str]) -> None:
+    """Write one micro-batch by ``partitions`` (ending in the batch key), each file sorted by ``sort``."""
     (
-        df.repartitionByRange(*[F.col(c) for c in partitions + sort])
-        .sortWithinPartitions(*partitions, *sort)
+        df.sortWithinPartitions(*partitions, *sort)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
