@@ -19,6 +19,21 @@ COLLECTOR_ZONE = "-05:00"
 # Largest product list applied as an in-memory filter; longer lists are joined.
 PRODUCT_LIST_LIMIT = 10_000
 
+# What archive_records returns, in DuckDB SQL over the landed raw_frames table.
+ARCHIVE_RECORDS_SQL = """
+SELECT broker_ts AS ingest_time, 'nimbus' AS exchange, value AS payload
+FROM raw_frames
+WHERE value <> ''
+"""
+
+# What raw_archive returns (the archive read back), in DuckDB SQL; directory keys are UTC parts.
+RAW_ARCHIVE_SQL = """
+SELECT broker_ts AS ingest_time, 'nimbus' AS exchange, value AS payload,
+       year(t) AS year, month(t) AS month, day(t) AS day, hour(t) AS hour
+FROM (SELECT broker_ts, value, make_timestamp(epoch_us(broker_ts)) AS t FROM raw_frames)
+WHERE value <> ''
+"""
+
 
 def _raw(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     TB.use_utc(spark)
