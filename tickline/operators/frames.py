@@ -74,6 +74,42 @@ def parsed_envelopes(frames: DataFrame, value_col: str = "value", keep: list[str
     return frames.select(*keep, F.try_variant_get(parse_json(F.col(value_col)), "$", ENVELOPE_STRUCT).alias("_env"))
 
 
+# Typed decode of a frame for flattening: every leaf as text, so numbers keep their (double) spelling.
+FLAT_FRAME_SCHEMA = (
+    "timestamp string, sequence_num string, events array<struct<tickers: array<struct<"
+    + ", ".join(f"{f}: string" for f in TICKER_FIELDS)
+    + ">>>>, _corrupt_record string"
+)
+_FLAT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "mode": "PERMISSIVE",
+}
+
+
+def _integer_text(text: Column) -> Column:
+    t = trim_ws(text)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+
+
+def _events_from_variant(value: Column) -> Column:
+    """Fallback for frames the typed decode cannot take: the same events array, built from VARIANT."""
+    events = _as_array(F.try_variant_get(parse_json(value), "$.events", "variant"))
+
+    def one_event(e: Column) -> Column:
+        tickers = F.transform(
+            ticker_objects(e),
+            lambda t: F.when(
+                t.isNotNull(),
+                F.struct(json_text(t.getField("product_id")).alias("product_id"), *[t.getField(d).alias(d) for d in TICKER_DECIMALS]),
+            ),
+        )
+        return F.struct(tickers.alias("tickers"))
+
+    return F.transform(events, one_event)
+
+
 def flatten_tickers(frames: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """One row per ticker object of every event of every frame.
 
@@ -83,20 +119,35 @@ def flatten_tickers(frames: DataFrame, value_col: str = "value", keep: list[str]
     rows; an empty ticker object gives a row of nulls.  ``keep`` names input
     columns to carry along (default ``msg_id`` when present).
 
-    Each projection references the previous one's output, so the frame is
-    parsed once and every ticker cast once.
+    Well-shaped frames are decoded by ``from_json`` with a narrow all-text
+    schema, which skips every field it does not need.  A frame that schema
+    cannot take (an element that is not an object, ``events`` that is not an
+    array, bad JSON) is decoded again through VARIANT, element by element;
+    that second path only runs for those frames.
     """
     if keep is None:
         keep = [c for c in ("msg_id",) if c in frames.columns]
-    env = F.col("_env")
-    per_event = parsed_envelopes(frames, value_col, keep).select(
+    value = F.col(value_col)
+    decoded = pin(frames.select(*keep, value, F.from_json(value, FLAT_FRAME_SCHEMA, _FLAT_OPTIONS).alias("_j")), ["_j"])
+    j = F.col("_j")
+    typed_ok = j.isNotNull() & j.getField("_corrupt_record").isNull()
+    env = F.try_variant_get(parse_json(value), "$", ENVELOPE_STRUCT)
+    per_frame = decoded.select(
+        *keep,
+        F.when(typed_ok, j.getField("timestamp")).otherwise(json_text(env.getField("timestamp"))).alias("exchange_ts"),
+        F.when(typed_ok, _integer_text(j.getField("sequence_num"))).otherwise(bigint_rule(env.getField("sequence_num"))).alias("sequence_num"),
+        F.when(typed_ok, j.getField("events")).otherwise(_events_from_variant(value)).alias("_events"),
+    )
+    per_event = per_frame.select(*keep, "exchange_ts", "sequence_num", F.explode("_events").alias("_event"))
+    per_ticker = per_event.select(*keep, "exchange_ts", "sequence_num", F.explode(F.col("_event").getField("tickers")).alias("_t"))
+    t = F.col("_t")
+    typed = per_ticker.where(t.isNotNull()).select(
         *keep,
-        json_text(env.getField("timestamp")).alias("exchange_ts"),
-        bigint_rule(env.getField("sequence_num")).alias("sequence_num"),
-        F.explode(_as_array(env.getField("events"))).alias("_event"),
+        "exchange_ts",
+        "sequence_num",
+        t.getField("product_id").alias("product_id"),
+        *[decimal_from_text(t.getField(d)).alias(d) for d in TICKER_DECIMALS],
     )
-    per_ticker = per_event.select(*keep, "exchange_ts", "sequence_num", F.explode(ticker_objects(F.col("_event"))).alias("_t"))
-    typed = per_ticker.where(F.col("_t").isNotNull()).select(*keep, "exchange_ts", "sequence_num", *_typed_ticker(F.col("_t")))
     return pin(typed, TICKER_FIELDS)
 
 

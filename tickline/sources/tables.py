@@ -32,10 +32,15 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     jobs that only copy rows, where order means fewer output files).
     """
     df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    if not spread:
+        return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the input splits as they are.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -48,7 +53,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job output (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root
