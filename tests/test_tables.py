@@ -85,7 +85,8 @@ def test_feature_path_is_one_narrow_stage(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("parseJson") == 1
+    # One typed decode per frame; the VARIANT parse only appears in the fallback branch.
+    assert plan.count("from_json") == 1
 
 
 def test_candles_use_hash_aggregate(spark, sf001):
