@@ -8,15 +8,14 @@ map-side partial aggregation: a hot symbol is pre-combined inside each task
 before the shuffle, so skew on the symbol does not reach a single reducer.
 
 Multi-width outputs aggregate the feature rows once, to 1-second partial
-candles that keep their order keys, and roll the wider widths up from those;
-partials of any batch split merge to the same result, which is what the
+candles that keep their order keys; each partial is fanned out to every width
+and merged in one more aggregation, so the (expensive) input is read once.
+Partials of any batch split merge to the same result, which is what the
 streaming jobs rely on for late rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +75,8 @@ def merge_candles(partials: DataFrame, seconds: int | None = None, by: list[str]
     """
     by = by or []
     ts = F.col("ts") if seconds is None else bucket_start(F.col("ts"), seconds)
-    return partials.select(*by, "symbol", ts.alias("ts"), "open", "high", "low", "close", "volume", "open_key", "close_key").groupBy(*by, "symbol", "ts").agg(
+    cols = [*by, "symbol", ts.alias("ts"), "open", "high", "low", "close", "volume", "open_key", "close_key"]
+    return partials.select(*cols).groupBy(*by, "symbol", "ts").agg(
         F.min_by("open", "open_key").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -98,57 +98,50 @@ def candles(rows: DataFrame, width: str, keep_nulls: bool = False) -> DataFrame:
     return finish(partial_candles(rows, WIDTHS[width], keep_nulls))
 
 
-def candles_all_widths(rows: DataFrame, keep_nulls: bool = False, widths: list[str] | None = None) -> DataFrame:
-    """All widths as one DataFrame with a ``width`` column.
+def _widen(df: DataFrame, widths: list[str], keep: list[str]) -> DataFrame:
+    """One row per input row and width, with ``ts`` re-bucketed to that width."""
+    per_width = F.array(*[F.struct(F.lit(w).alias("width"), bucket_start(F.col("ts"), WIDTHS[w]).alias("ts")) for w in widths])
+    return df.select(*keep, F.inline(per_width))
+
+
+def partials_all_widths(
+    rows: DataFrame, by: list[str] | None = None, keep_nulls: bool = False, widths: list[str] | None = None
+) -> DataFrame:
+    """Partial candles of every width with a ``width`` column and their order keys, grouped also by ``by``.
 
-    The feature rows are aggregated once to 1-second partials; wider widths
-    are merged from those (the 1-second exchange is reused by every branch).
+    The feature rows are aggregated once to 1-second partials (the only
+    shuffle of the raw rows); each partial is then fanned out to every width
+    and merged in a single second aggregation, so nothing upstream is
+    computed twice.
     """
+    by = by or []
     widths = widths or list(WIDTHS)
-    one_second = partial_candles(rows, 1, keep_nulls)
-    return union_widths(one_second, widths)
+    one = partial_candles(rows, 1, keep_nulls, by=by)
+    keep = [*by, "symbol", "open", "high", "low", "close", "volume", "open_key", "close_key"]
+    return merge_candles(_widen(one, widths, keep), by=[*by, "width"]).select(
+        *by, "width", "symbol", "ts", "open", "high", "low", "close", "volume", "open_key", "close_key"
+    )
 
 
-def union_widths(one_second: DataFrame, widths: list[str]) -> DataFrame:
-    """Roll 1-second partials (with keys) up to each width and stack them with a ``width`` column."""
-    parts = []
-    for w in widths:
-        c = one_second if w == "1s" else merge_candles(one_second, WIDTHS[w])
-        parts.append(finish(c).select(F.lit(w).alias("width"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+def candles_all_widths(rows: DataFrame, keep_nulls: bool = False, widths: list[str] | None = None) -> DataFrame:
+    """All widths as one DataFrame with a ``width`` column (see ``partials_all_widths``)."""
+    return finish(partials_all_widths(rows, keep_nulls=keep_nulls, widths=widths), by=["width"])
 
 
 def candles_from_1s(one_second: DataFrame, widths: list[str] | None = None) -> DataFrame:
     """1-, 5- and 15-minute candles derived from finished 1-second candles (no order keys).
 
     Open is the open of the earliest second, close the close of the latest
-    second; the second itself orders them, as buckets never overlap.
+    second; the second itself orders them, as buckets never overlap.  All
+    widths come out of one aggregation.
     """
     widths = widths or ["1m", "5m", "15m"]
-    parts = []
-    for w in widths:
-        c = (
-            one_second.select("symbol", bucket_start(F.col("ts"), WIDTHS[w]).alias("bucket"), "ts", "open", "high", "low", "close", "volume")
-            .groupBy("symbol", "bucket")
-            .agg(
-                F.min_by("open", "ts").alias("open"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-                F.max_by("close", "ts").alias("close"),
-                F.sum("volume").alias("volume"),
-            )
-            .select(F.lit(w).alias("width"), "symbol", F.col("bucket").alias("ts"), "open", "high", "low", "close", "volume")
-        )
-        parts.append(c)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def partials_all_widths(rows: DataFrame, by: list[str] | None = None, keep_nulls: bool = False) -> DataFrame:
-    """Partial candles of every width, with a ``width`` column and their order keys, grouped also by ``by``."""
-    by = by or []
-    one = partial_candles(rows, 1, keep_nulls, by=by)
-    parts = []
-    for w, secs in WIDTHS.items():
-        c = one if w == "1s" else merge_candles(one, secs, by=by)
-        parts.append(c.select(*by, F.lit(w).alias("width"), "symbol", "ts", "open", "high", "low", "close", "volume", "open_key", "close_key"))
-    return reduce(DataFrame.unionByName, parts)
+    seconds = one_second.select("symbol", "ts", F.col("ts").alias("_second"), "open", "high", "low", "close", "volume")
+    wide = _widen(seconds, widths, ["symbol", "_second", "open", "high", "low", "close", "volume"])
+    return wide.groupBy("width", "symbol", "ts").agg(
+        F.min_by("open", "_second").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "_second").alias("close"),
+        F.sum("volume").alias("volume"),
+    )
