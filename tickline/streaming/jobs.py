@@ -97,9 +97,14 @@ def feature_table_load(messages: DataFrame, table_path: str, rejects_path: str,
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         key = TR.batch_key(checkpoint, batch_id)
-        rows, rejects = FT.split_feature_load(batch)
-        _write_by_batch(rows.withColumn("batch", F.lit(key)), table_path, ["date", "batch"], ["symbol", "exchange_ts_ns"])
-        _write_by_batch(rejects.withColumn("batch", F.lit(key)), rejects_path, ["batch"], ["broker_ts"])
+        # The micro-batch feeds two writes; read it from the source once.
+        batch = batch.persist()
+        try:
+            rows, rejects = FT.split_feature_load(batch)
+            _write_by_batch(rows.withColumn("batch", F.lit(key)), table_path, ["date", "batch"], ["symbol", "exchange_ts_ns"])
+            _write_by_batch(rejects.withColumn("batch", F.lit(key)), rejects_path, ["batch"], ["broker_ts"])
+        finally:
+            batch.unpersist()
 
     return (
         messages.writeStream.foreachBatch(load_batch)
@@ -122,7 +127,15 @@ def refresh_candle_tables(spark, partials_path: str, candles_root: str, touched:
     so it is broadcast.
     """
     partials = spark.read.parquet(partials_path).join(F.broadcast(touched), ["width", "date"], "left_semi")
-    merged = C.finish(C.merge_candles(partials, by=["width", "date"]), by=["width", "date"])
+    # Four writes read the same merge; keep it for the length of this micro-batch only.
+    merged = C.finish(C.merge_candles(partials, by=["width", "date"]), by=["width", "date"]).persist()
+    try:
+        _write_widths(merged, candles_root)
+    finally:
+        merged.unpersist()
+
+
+def _write_widths(merged: DataFrame, candles_root: str) -> None:
     for width, table in TB.CANDLE_TABLES.items():
         part = merged.where(F.col("width") == F.lit(width)).select(*CANDLE_COLUMNS, "date")
         (
@@ -148,10 +161,14 @@ def candle_stream(messages: DataFrame, candles_root: str, rejects_path: str, che
 
     def candle_batch(batch: DataFrame, batch_id: int) -> None:
         key = TR.batch_key(checkpoint, batch_id)
-        rows, rejects = FT.split_feature_load(batch)
-        partials = _partials_with_date(rows).withColumn("batch", F.lit(key))
-        _write_by_batch(partials, partials_path, ["width", "date", "batch"], ["symbol", "ts"])
-        _write_by_batch(rejects.withColumn("batch", F.lit(key)), rejects_path, ["batch"], ["broker_ts"])
+        batch = batch.persist()
+        try:
+            rows, rejects = FT.split_feature_load(batch)
+            partials = _partials_with_date(rows).withColumn("batch", F.lit(key))
+            _write_by_batch(partials, partials_path, ["width", "date", "batch"], ["symbol", "ts"])
+            _write_by_batch(rejects.withColumn("batch", F.lit(key)), rejects_path, ["batch"], ["broker_ts"])
+        finally:
+            batch.unpersist()
         spark = batch.sparkSession
         touched = spark.read.parquet(partials_path).where(F.col("batch") == F.lit(key)).select("width", "date").distinct()
         if touched.limit(1).count():
