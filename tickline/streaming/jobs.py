@@ -193,3 +193,38 @@ def live_relay(enriched: DataFrame, subject_path: str, checkpoint: str, trigger:
     if publisher is not None:
         return TR.foreach_publisher(ticks, publisher, subject, checkpoint, trigger)
     return TR.write_files(ticks, subject_path, checkpoint, trigger or {"processingTime": "1 second"})
+
+
+def closed_candles(
+    messages: DataFrame,
+    width: str,
+    lateness: str,
+    sink_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Emit each candle once, when the exchange-time watermark closes its bucket (append mode).
+
+    Opt-in alternative to ``candle_stream`` for consumers that want final
+    candles only: rows arriving more than ``lateness`` behind the latest
+    exchange time are dropped by the watermark, and the newest open bucket is
+    not emitted until later rows move the watermark past its end.
+    """
+    rows = FT.load_features(FT.decode_feature_messages(messages))
+    key = C.order_key(F.col("exchange_ts_ns"), F.col("sequence_num"))
+    volume = F.coalesce(F.col("bid_qty"), F.lit(0.0)) + F.coalesce(F.col("ask_qty"), F.lit(0.0))
+    seconds = C.WIDTHS[width]
+    candles = (
+        rows.select("symbol", "exchange_ts", "price", key.alias("_key"), volume.alias("_volume"))
+        .withWatermark("exchange_ts", lateness)
+        .groupBy(F.window("exchange_ts", f"{seconds} seconds"), "symbol")
+        .agg(
+            F.min_by("price", "_key").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "_key").alias("close"),
+            F.sum("_volume").alias("volume"),
+        )
+        .select(F.lit(width).alias("width"), "symbol", F.col("window.start").alias("ts"), "open", "high", "low", "close", "volume")
+    )
+    return TR.write_files(candles, sink_path, checkpoint, trigger or FEATURE_CHECKPOINT_INTERVAL)
