@@ -219,36 +219,71 @@ def _is_falsy(v: Column) -> Column:
     )
 
 
+# A product id rendered as text could have been a JSON number, boolean, object or array when it looks like this.
+_MAYBE_NOT_A_STRING = r"^(-?[0-9].*|true|false|[\[{].*)$"
+
+
+def _gate_from_variant(value: Column) -> Column:
+    """``struct(status, product)`` of a frame, classified through VARIANT (types and shapes kept).
+
+    The parsed value is bound once through a one-element ``transform``, so the
+    frame is parsed once however often the classification refers to it.
+    """
+
+    def classify(v: Column) -> Column:
+        t = F.try_variant_get(v, "$.events[0].tickers[0]", TICKER_TEXT_STRUCT)
+        env = F.try_variant_get(v, "$", "struct<events: variant>")
+        e0 = F.try_variant_get(v, "$.events[0]", "struct<tickers: variant>")
+        status = (
+            F.when(v.isNull(), F.lit(STATUS_INVALID_JSON))
+            .when(t.isNotNull(), F.when(_validity(t), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_INVALID_TICKER)))
+            .when(env.isNull(), F.lit(STATUS_INVALID_TICKER))
+            .when(env.getField("events").isNull(), F.lit(STATUS_NO_TICKER))
+            .when(e0.isNull(), F.lit(STATUS_INVALID_TICKER))
+            .when(F.coalesce(_is_falsy(e0.getField("tickers")), F.lit(False)), F.lit(STATUS_NO_TICKER))
+            .otherwise(F.lit(STATUS_INVALID_TICKER))
+        )
+        return F.struct(status.alias("status"), json_text(t.getField("product_id")).alias("product"))
+
+    return F.get(F.transform(F.array(parse_json(value)), classify), 0)
+
+
 def with_gate(frames: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_status`` and ``_t`` (the first ticker, decimals as text) as the ingest gate sees the frame.
+    """Add ``_status`` and ``_product`` (the first ticker's product id as text) as the ingest gate sees the frame.
 
     invalid_json: not JSON.  no_ticker: an object without ``events``, or whose
     ``events[0]`` is an object with no tickers.  ok: the first ticker exists
     and is valid.  invalid_ticker: everything else (events null, empty or not
     an array, a non-object first event or ticker, a failed check).
 
-    Most frames have a first ticker object, found with one path lookup; the
-    finer classification only runs for the others.
+    Most frames are settled by the narrow typed decode: the first ticker is
+    there and its product id is plainly text.  Frames without a first
+    ticker, malformed frames and product ids that might not be JSON strings
+    are classified through VARIANT instead, which keeps JSON types.
     """
     cols = frames.columns
-    v = frames.select(*cols, parse_json(F.col(value_col)).alias("_v"))
-    t = pin(v.select(*cols, "_v", F.try_variant_get(F.col("_v"), "$.events[0].tickers[0]", TICKER_TEXT_STRUCT).alias("_t")), ["_v", "_t"])
-    vv = F.col("_v")
-    env = F.try_variant_get(vv, "$", "struct<events: variant>")
-    e0 = F.try_variant_get(vv, "$.events[0]", "struct<tickers: variant>")
-    without_ticker = (
-        F.when(env.isNull(), F.lit(STATUS_INVALID_TICKER))
-        .when(env.getField("events").isNull(), F.lit(STATUS_NO_TICKER))
-        .when(e0.isNull(), F.lit(STATUS_INVALID_TICKER))
-        .when(F.coalesce(_is_falsy(e0.getField("tickers")), F.lit(False)), F.lit(STATUS_NO_TICKER))
-        .otherwise(F.lit(STATUS_INVALID_TICKER))
+    value = F.col(value_col)
+    decoded = pin(frames.select(*cols, F.from_json(value, FLAT_FRAME_SCHEMA, _FLAT_OPTIONS).alias("_j")), ["_j"])
+    j = F.col("_j")
+    first = F.get(F.get(j.getField("events"), 0).getField("tickers"), 0)
+    pid = first.getField("product_id")
+    settled = (
+        j.isNotNull()
+        & j.getField("_corrupt_record").isNull()
+        & first.isNotNull()
+        & pid.isNotNull()
+        & ~pid.rlike(_MAYBE_NOT_A_STRING)
     )
-    status = (
-        F.when(vv.isNull(), F.lit(STATUS_INVALID_JSON))
-        .when(F.col("_t").isNotNull(), F.when(_validity(F.col("_t")), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_INVALID_TICKER)))
-        .otherwise(without_ticker)
+    valid = F.lit(True)
+    for d in TICKER_DECIMALS:
+        valid = valid & decimal_from_text(first.getField(d)).isNotNull()
+    fast = F.struct(
+        F.when(F.coalesce(valid, F.lit(False)), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_INVALID_TICKER)).alias("status"),
+        pid.alias("product"),
     )
-    return pin(t.select(*cols, status.alias("_status"), "_t"), ["_status", "_t"])
+    gate = F.when(F.coalesce(settled, F.lit(False)), fast).otherwise(_gate_from_variant(value))
+    out = decoded.select(*cols, gate.alias("_gate"))
+    return pin(out.select(*cols, F.col("_gate").getField("status").alias("_status"), F.col("_gate").getField("product").alias("_product")), ["_status", "_product"])
 
 
 def frame_status(frames: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -284,7 +319,7 @@ def route_frames(frames: DataFrame, value_col: str = "value", keep: list[str] |
     gated = with_gate(frames.select(*keep, value_col), value_col)
     return (
         gated.where(F.col("_status") == STATUS_OK)
-        .select(*keep, json_text(F.col("_t").getField("product_id")).alias("key"), F.col(value_col).alias("value"))
+        .select(*keep, F.col("_product").alias("key"), F.col(value_col).alias("value"))
     )
 
 
