@@ -65,7 +65,7 @@ def test_validate_tickers(spark, folder):
             extras = {k: M.json_text(v) for k, v in t.items() if k not in ["product_id", *M.DECIMALS]}
             want[r["msg_id"]] = (M.valid_ticker(t), extras)
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
-    assert {k: set(v[1]) for k, v in got.items()} == {k: set(v[1]) for k, v in want.items()}
+    assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in want.items()}
 
 
 def test_frame_status(spark, folder):

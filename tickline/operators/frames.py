@@ -184,23 +184,28 @@ def _validity(t: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _extras(tv: Column) -> Column:
-    """Every key of the ticker object besides the six model fields, values as text (JSON null -> null)."""
-    m = F.try_variant_get(tv, "$", "map<string,variant>")
+def _extras(tv: Column, value: Column) -> Column:
+    """Every key of the ticker object besides the six model fields, values as text (JSON null -> null).
+
+    Nested objects keep the key order they were written in: the map is read
+    from the first ticker's own text.  Only when that text cannot be read is
+    the VARIANT used (which orders object keys).
+    """
     named = F.array(*[F.lit(f) for f in TICKER_FIELDS])
-    m = F.map_filter(m, lambda k, _: ~F.array_contains(named, k))
-    return F.transform_values(m, lambda _, x: json_text(x))
+    as_written = F.from_json(F.get_json_object(value, "$.events[0].tickers[0]"), "map<string,string>")
+    from_variant = F.transform_values(F.try_variant_get(tv, "$", "map<string,variant>"), lambda _, x: json_text(x))
+    return F.map_filter(F.coalesce(as_written, from_variant), lambda k, _: ~F.array_contains(named, k))
 
 
 def validate_tickers(frames: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """First tickers with a strict ``valid`` flag and the ``extras`` map of undeclared fields."""
     if keep is None:
         keep = [c for c in ("msg_id",) if c in frames.columns]
-    return _first_tickers(frames, value_col, keep).select(
+    return _first_tickers(frames, value_col, keep + [value_col]).select(
         *keep,
         *_typed_ticker(F.col("_t")),
         _validity(F.col("_t")).alias("valid"),
-        _extras(F.col("_tv")).alias("extras"),
+        _extras(F.col("_tv"), F.col(value_col)).alias("extras"),
     )
 
 
