@@ -328,17 +328,52 @@ def route_frames(frames: DataFrame, value_col: str = "value", keep: list[str] |
     )
 
 
-def string_product_ids(env: Column) -> Column:
-    """Distinct product ids that are JSON strings, over all tickers of all events of a parsed frame."""
-    events = F.coalesce(_as_array(env.getField("events")), F.array().cast("array<variant>"))
-    per_event = F.transform(
-        events,
-        lambda e: F.transform(
-            F.coalesce(ticker_objects(e), F.array().cast("array<" + TICKER_TEXT_STRUCT + ">")),
-            lambda t: F.when(is_json_string(t.getField("product_id")), json_text(t.getField("product_id"))),
-        ),
+def typed_tickers(value: Column) -> Column:
+    """All ticker objects of a frame as ``struct(is_string, product_id, five decimal texts)``.
+
+    The narrow typed decode serves every frame whose product ids are plainly
+    text; a frame it cannot take, or with a product id that might be a JSON
+    number, boolean or object, is read through VARIANT, which keeps types.
+    """
+    j = F.from_json(value, FLAT_FRAME_SCHEMA, _FLAT_OPTIONS)
+    events = F.coalesce(j.getField("events"), F.array())
+    fast = F.flatten(
+        F.transform(
+            events,
+            lambda e: F.transform(
+                F.filter(F.coalesce(e.getField("tickers"), F.array()), lambda t: t.isNotNull()),
+                lambda t: F.struct(
+                    t.getField("product_id").isNotNull().alias("is_string"),
+                    t.getField("product_id").alias("product_id"),
+                    *[t.getField(d).alias(d) for d in TICKER_DECIMALS],
+                ),
+            ),
+        )
+    )
+    ambiguous = F.exists(fast, lambda t: t.getField("product_id").rlike(_MAYBE_NOT_A_STRING))
+    settled = j.isNotNull() & j.getField("_corrupt_record").isNull() & ~F.coalesce(ambiguous, F.lit(False))
+    slow_events = F.coalesce(F.try_variant_get(parse_json(value), "$.events", "array<variant>"), F.array().cast("array<variant>"))
+    slow = F.flatten(
+        F.transform(
+            slow_events,
+            lambda e: F.transform(
+                F.filter(F.coalesce(ticker_objects(e), F.array().cast("array<" + TICKER_TEXT_STRUCT + ">")), lambda t: t.isNotNull()),
+                lambda t: F.struct(
+                    is_json_string(t.getField("product_id")).alias("is_string"),
+                    json_text(t.getField("product_id")).alias("product_id"),
+                    *[t.getField(d).alias(d) for d in TICKER_DECIMALS],
+                ),
+            ),
+        )
+    )
+    return F.when(F.coalesce(settled, F.lit(False)), fast).otherwise(slow)
+
+
+def string_product_ids(value: Column) -> Column:
+    """Distinct product ids that are JSON strings, over all tickers of all events of a frame."""
+    return F.array_compact(
+        F.array_distinct(F.transform(typed_tickers(value), lambda t: F.when(t.getField("is_string"), t.getField("product_id"))))
     )
-    return F.array_compact(F.array_distinct(F.flatten(per_event)))
 
 
 def select_products(frames: DataFrame, products: list[str] | DataFrame, value_col: str = "value") -> DataFrame:
@@ -349,8 +384,7 @@ def select_products(frames: DataFrame, products: list[str] | DataFrame, value_co
     unbounded size (an equi semi-join, then one row per frame).
     """
     cols = frames.columns
-    staged = frames.select(*cols, F.try_variant_get(parse_json(F.col(value_col)), "$", ENVELOPE_STRUCT).alias("_env"))
-    staged = pin(staged.select(*cols, string_product_ids(F.col("_env")).alias("_pids")), ["_pids"])
+    staged = pin(frames.select(*cols, string_product_ids(F.col(value_col)).alias("_pids")), ["_pids"])
     if isinstance(products, list):
         wanted = F.array(*[F.lit(p) for p in products]) if products else F.array().cast("array<string>")
         return staged.where(F.arrays_overlap(F.col("_pids"), wanted) == F.lit(True)).select(*cols)

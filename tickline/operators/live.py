@@ -81,47 +81,6 @@ def _plain(d: Column) -> Column:
     return d.cast("string")
 
 
-def _enrichable(value: Column) -> Column:
-    """All ticker objects of a frame as ``struct(is_string, product_id, five decimal texts)``.
-
-    The narrow typed decode serves every frame whose product ids are plainly
-    text; a frame it cannot take, or with a product id that might be a JSON
-    number, boolean or object, is read through VARIANT, which keeps types.
-    """
-    j = F.from_json(value, FR.FLAT_FRAME_SCHEMA, FR._FLAT_OPTIONS)
-    events = F.coalesce(j.getField("events"), F.array())
-    fast = F.flatten(
-        F.transform(
-            events,
-            lambda e: F.transform(
-                F.filter(F.coalesce(e.getField("tickers"), F.array()), lambda t: t.isNotNull()),
-                lambda t: F.struct(
-                    t.getField("product_id").isNotNull().alias("is_string"),
-                    t.getField("product_id").alias("product_id"),
-                    *[t.getField(d).alias(d) for d in TICKER_DECIMALS],
-                ),
-            ),
-        )
-    )
-    ambiguous = F.exists(fast, lambda t: t.getField("product_id").rlike(FR._MAYBE_NOT_A_STRING))
-    settled = j.isNotNull() & j.getField("_corrupt_record").isNull() & ~F.coalesce(ambiguous, F.lit(False))
-    slow_events = F.coalesce(F.try_variant_get(parse_json(value), "$.events", "array<variant>"), F.array().cast("array<variant>"))
-    slow = F.flatten(
-        F.transform(
-            slow_events,
-            lambda e: F.transform(
-                F.filter(F.coalesce(ticker_objects(e), F.array().cast("array<" + FR.TICKER_TEXT_STRUCT + ">")), lambda t: t.isNotNull()),
-                lambda t: F.struct(
-                    is_json_string(t.getField("product_id")).alias("is_string"),
-                    json_text(t.getField("product_id")).alias("product_id"),
-                    *[t.getField(d).alias(d) for d in TICKER_DECIMALS],
-                ),
-            ),
-        )
-    )
-    return F.when(F.coalesce(settled, F.lit(False)), fast).otherwise(slow)
-
-
 def enrich_tickers(frames: DataFrame, value_col: str = "value") -> DataFrame:
     """Enriched tickers built from raw frames, so the live relay has a producer.
 
@@ -130,7 +89,7 @@ def enrich_tickers(frames: DataFrame, value_col: str = "value") -> DataFrame:
     and imbalance are computed on the decimals and written as plain decimal
     text (imbalance is null when the size sum is 0).
     """
-    tickers = pin(frames.select("msg_id", _enrichable(F.col(value_col)).alias("_all")), ["_all"])
+    tickers = pin(frames.select("msg_id", FR.typed_tickers(F.col(value_col)).alias("_all")), ["_all"])
     staged = tickers.select("msg_id", F.explode("_all").alias("_t"))
     tc = F.col("_t")
     dec = {d: decimal_from_text(tc.getField(d)) for d in TICKER_DECIMALS}
