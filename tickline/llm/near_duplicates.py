@@ -170,7 +170,6 @@ def _family_links(members: DataFrame, shingle_words: int) -> DataFrame:
     large = members.where(blocks > 1)
     if large.limit(1).count() == 0:
         return links
-    large = staged(large, "large-families")
     groups = connected(links)
     grouped = large.join(groups, F.col("member") == F.col("node"), "left").select(*large.columns, F.coalesce("root", "member").alias("root"))
     sizes = grouped.groupBy("family", "root").agg(F.count("*").alias("n"))
@@ -198,9 +197,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     families = staged(connected(stars.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))), "families")
     sizes = families.groupBy("root").agg(F.count("*").alias("n_members"), F.sort_array(_smallest("node")).alias("firsts"))
     members = families.join(sizes, "root").select(F.col("node").alias("member"), F.col("root").alias("family"), "n_members", F.when(F.array_contains("firsts", F.col("node")), 1).otherwise(SHARED_MEMBERS + 1).alias("rank"))
-    with_text = members.join(known, F.col("member") == F.col("doc_id")).select(*members.columns, "text")
+    # Texts are always dealt by doc_id: a broadcast of the members would grow with the corpus.
+    with_text = members.join(known.hint("merge"), F.col("member") == F.col("doc_id")).select(*members.columns, "text")
 
-    groups = connected(_family_links(with_text, shingle_words))
+    groups = connected(_family_links(staged(with_text, "members"), shingle_words))
     roots = classes.select(*same, "member").join(groups, F.col("member") == F.col("node"), "left").select(*same, F.coalesce("root", "member").alias("component"))
     component = F.coalesce("component", "doc_id").alias("component_id")
     return sketches.select("doc_id", *same).join(roots, same, "left").select("doc_id", "n_shingles", component)
@@ -217,7 +217,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     doc_id stay, and rows that share one stay or go together."""
     groups = near_duplicate_groups(documents)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    return documents.hint("merge").join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

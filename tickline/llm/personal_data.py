@@ -250,7 +250,7 @@ def mask_personal_data(documents: DataFrame, scorer: SpanScorer | None = None) -
     """
     found = find_personal_data(documents, scorer).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
     found = found.select(F.col("doc_id").alias("_masked_id"), F.col("spans").alias("_spans"))
-    joined = documents.join(found, documents["doc_id"] == found["_masked_id"], "left")
+    joined = documents.hint("merge").join(found, documents["doc_id"] == found["_masked_id"], "left")
     names = F.array(*(F.lit(f"<{k}>") for k in KINDS))
     text = documents["text"]
 

@@ -105,9 +105,13 @@ def _with_repeated_windows(documents: DataFrame) -> DataFrame:
     identified = known.where(F.col("doc_id").isNotNull())
     shards = shard_count(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     anchors = hashes_by_document(shared_hashes(identified, _anchor_entries, shards, later_only=False), "anchors")
-    candidates = known.join(anchors, F.col("doc_id") == F.col("found_id")).select("doc_id", "text", "anchors")
+    # Texts are always dealt by doc_id, once for both joins: a broadcast of hashes would grow with the corpus.
+    dealt = identified.hint("merge")
+    candidates = dealt.join(anchors, F.col("doc_id") == F.col("found_id")).select("doc_id", "text", "anchors")
     repeated = hashes_by_document(shared_hashes(candidates, _window_entries, shards, later_only=True), "repeated")
-    return known.join(repeated, F.col("doc_id") == F.col("found_id"), "left").select("doc_id", "text", "repeated")
+    columns = ["doc_id", "text", "repeated"]
+    unordered = known.where(F.col("doc_id").isNull()).withColumn("repeated", F.lit(None).cast("array<long>"))
+    return dealt.join(repeated, F.col("doc_id") == F.col("found_id"), "left").select(*columns).unionAll(unordered.select(*columns))
 
 
 def kept_words(documents: DataFrame) -> DataFrame:
@@ -166,7 +170,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.string())], ["cut_id", "cut_text"])
 
     changed = _with_repeated_windows(documents).where(F.col("repeated").isNotNull()).dropDuplicates(["doc_id"]).mapInArrow(cut, "cut_id long, cut_text string")
-    joined = documents.join(changed, documents["doc_id"] == changed["cut_id"], "left")
+    joined = documents.hint("merge").join(changed, documents["doc_id"] == changed["cut_id"], "left")
     text = F.when(F.col("cut_id").isNull(), documents["text"]).otherwise(F.col("cut_text"))
     return joined.select(*(text.alias("text") if c == "text" else documents[c] for c in documents.columns))
 
