@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 #: A word is a run of characters other than space and \t to \r.
 WHITE_SPACE = r"[ \t-\r]+"
@@ -18,7 +19,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts(documents: DataFrame) -> DataFrame:
     """Only the id and the text, null text as empty; other columns can't clash with results."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    doc_id = F.col("doc_id")
+    if documents.schema["doc_id"].dataType != LongType():
+        # Only where needed: a renamed column would hide that two joins deal the same texts.
+        doc_id = doc_id.cast("long").alias("doc_id")
+    return documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text"))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
