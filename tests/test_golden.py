@@ -145,7 +145,8 @@ def test_validate_tickers_extras(spark):
 
 def test_select_products(spark):
     df = frames_df(spark, [frame(GOOD), frame(ticker("B", "1", "1", "1", "1", "1")), frame(ticker("a", "1", "1", "1", "1", "1")), "{bad"])
-    assert sorted(r.msg_id for r in FR.select_products(df, ["A"]).collect()) == [0]
+    one = df.sparkSession.createDataFrame([("A",)], "product_id string")
+    assert sorted(r.msg_id for r in FR.select_products(df, one).collect()) == [0]
     subs = df.sparkSession.createDataFrame([("A",), ("B",)], "product_id string")
     assert sorted(r.msg_id for r in FR.select_products(df, subs).collect()) == [0, 1]
 

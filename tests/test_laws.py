@@ -68,7 +68,7 @@ def test_frame_rejects(spark, folder):
 
 
 def test_select_products_against_model(spark, folder):
-    products = set(J.subscribed_products(spark, folder))
+    products = {r.product_id for r in J.subscribed_products(spark, folder).collect()}
     want = set()
     for r in pq.read_table(f"{folder}/raw_frames.parquet").to_pylist():
         o = M.loads(r["value"])
@@ -110,7 +110,7 @@ def test_volume_is_equal_at_every_width(spark, folder):
 
 
 def test_subscribed_candles_are_a_subset(spark, folder):
-    products = set(J.subscribed_products(spark, folder))
+    products = {r.product_id for r in J.subscribed_products(spark, folder).collect()}
     sub = {(r.symbol, r.ts): tuple(r)[2:] for r in J.subscribed_candles_1m(spark, folder).collect()}
     full = {(r.symbol, r.ts): tuple(r)[2:] for r in J.raw_to_candles_1m(spark, folder).collect()}
     assert sub == {k: v for k, v in full.items() if k[0] in products}

@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tickline.operators import candles as C
-from tickline.operators import features as FT
 from tickline.operators import frames as FR
 from tickline.plans import jobs as J
 from tickline.sources import tables as TB
@@ -50,13 +49,13 @@ def test_feature_table_read_prunes_dates(spark, sf001):
 
 def test_archive_layout(spark, sf001):
     path = _fresh(spark, "archive")
-    raw = TB.read_table(spark, sf001, "raw_frames", spread=False)
+    raw = TB.read_table(spark, sf001, "raw_frames")
     records = FR.with_archive_keys(FR.archive_records(raw, "nimbus", ingest_time=F.col("broker_ts")))
     TB.write_archive(records, path)
     TB.write_archive(records, path)
     back = TB.read_archive(spark, path)
     assert back.count() == raw.where(F.col("value") != "").count()
-    files = glob.glob(os.path.join(path, "exchange=nimbus", "year=*", "month=*", "day=*", "hour=*", "*.parquet"))
+    files = glob.glob(os.path.join(path, "exchange=nimbus", "year=*", "month=*", "day=*", "hour=*", "batch=*", "*.parquet"))
     assert files and max(pq.ParquetFile(f).metadata.num_rows for f in files) <= 500
     wrong = back.where(F.hour("ingest_time") != F.col("hour")).count() + back.where(F.dayofmonth("ingest_time") != F.col("day")).count()
     assert wrong == 0
@@ -72,7 +71,7 @@ def test_relayout_moves_collector_time_to_utc(spark, sf001):
 
 def test_candle_tables_one_row_per_bucket(spark, sf001):
     root = _fresh(spark, "candles")
-    candles = C.candles_all_widths(J._loaded(spark, sf001))
+    candles = C.partials_all_widths(J._loaded(spark, sf001))
     TB.write_candle_tables(candles, root)
     TB.write_candle_tables(candles, root)
     back = TB.read_candle_tables(spark, root)
@@ -81,7 +80,7 @@ def test_candle_tables_one_row_per_bucket(spark, sf001):
 
 
 def test_feature_path_is_one_narrow_stage(spark, sf001):
-    df = FT.frames_to_features(spark.read.parquet(os.path.join(sf001, "raw_frames.parquet")))
+    df = J.quote_features(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -92,3 +91,43 @@ def test_feature_path_is_one_narrow_stage(spark, sf001):
 def test_candles_use_hash_aggregate(spark, sf001):
     plan = J.candles_1m(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_loads_that_share_a_date_keep_each_other(spark, sf001):
+    rows = J.load_features(spark, sf001)
+    first, second = rows.where("sequence_num % 2 = 0"), rows.where("sequence_num % 2 = 1")
+    path, root = _fresh(spark, "loads"), _fresh(spark, "load-candles")
+    for load, part in (("a", first), ("b", second), ("a", first)):
+        TB.write_feature_table(part, path, load)
+        TB.write_candle_tables(C.partials_all_widths(part), root, load)
+    back = TB.read_feature_table(spark, path)
+    assert back.count() == rows.count() and back.exceptAll(rows).count() == 0
+    want = {(r.width, r.symbol, r.ts): (r.open, r.high, r.low, r.close, round(r.volume, 6)) for r in C.candles_all_widths(rows).collect()}
+    got = {(r.width, r.symbol, r.ts): (r.open, r.high, r.low, r.close, round(r.volume, 6)) for r in TB.read_candle_tables(spark, root).collect()}
+    ties = sum(want[k] != got[k] for k in want)
+    # Rows that tie on time and sequence number may give either price.
+    assert want.keys() == got.keys() and ties <= len(want) // 100
+
+
+def test_empty_tables_can_be_read(spark, sf001):
+    none = J.load_features(spark, sf001).where("false")
+    path, root = _fresh(spark, "empty"), _fresh(spark, "empty-candles")
+    TB.write_feature_table(none, path)
+    TB.write_candle_tables(C.partials_all_widths(none), root)
+    assert TB.read_feature_table(spark, path).count() == 0 == TB.read_candle_tables(spark, root).count()
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, sf001):
+    def read():
+        rows = J._archive_features(spark, sf001).select("exchange_ts_ns", F.unix_micros("exchange_ts"), F.col("date").cast("string"))
+        keys = FR.with_archive_keys(spark.read.parquet(os.path.join(sf001, "raw_frames.parquet")).select(F.col("broker_ts").alias("ingest_time"))).select("year", "month", "day", "hour")
+        return sorted(map(tuple, rows.collect())), sorted(map(tuple, keys.collect()))
+
+    want, keep = read(), J.TB.use_utc
+    try:
+        J.TB.use_utc = lambda session: None
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert read() == want
+    finally:
+        J.TB.use_utc = keep
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -49,8 +49,8 @@ def json_text(v: Column) -> Column:
 def decimal_rule(v: Column) -> Column:
     """Lenient decimal: DECIMAL(36,18) or null.
 
-    A JSON string whose trimmed text is a decimal literal, or a JSON number read
-    through its nearest double, rounded half up to 18 places.  Junk, NaN,
+    A JSON string whose trimmed text is a decimal literal, or a JSON number, an
+    integer exactly and a fraction through its nearest double, rounded half up to 18 places.  Junk, NaN,
     Infinity, underscores, grouping commas, booleans, objects and values of
     10^18 or more give null.
     """
@@ -60,6 +60,7 @@ def decimal_rule(v: Column) -> Column:
     from_number = _variant_get(v, "$", "double").try_cast(DECIMAL_TYPE)
     return (
         F.when(k == F.lit("STRING"), from_text)
+        .when(k.rlike(INTEGER_KINDS), _variant_get(v, "$", DECIMAL_TYPE))
         .when(k.rlike(NUMBER_KINDS), from_number)
         .otherwise(F.lit(None).cast(DECIMAL_TYPE))
     )
@@ -86,13 +87,19 @@ def bigint_rule(v: Column) -> Column:
     )
 
 
-def number_literal(raw: Column, key: str, typed: Column) -> Column:
-    """Literal spelling of a top-level JSON number ``key`` in the raw text ``raw``.
+def number_text(v: Column) -> Column:
+    """Text of a value in which a bare number with a fraction is spelled as its nearest double."""
+    fraction = kind(v).rlike(r"^DECIMAL\([0-9]+,[1-9][0-9]*\)$")
+    return F.when(fraction, _variant_get(v, "$", "double").cast("string")).otherwise(json_text(v))
 
-    Spark keeps numbers by value, so ``100.50`` would come back as ``100.5``.
-    The literal is taken from the text and accepted only when it denotes the
-    same double as the parsed value ``typed``; otherwise null.
+
+def quote_numbers(text: Column, keys: list[str]) -> Column:
+    """JSON text with the bare numbers of ``keys``, at any depth, put in quotes.
+
+    Spark keeps numbers by value, so ``100.50`` would come back as ``100.5``; as
+    strings they keep their spelling.  Only complete JSON numbers are quoted,
+    so malformed text stays malformed.
     """
-    pattern = r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    lit_text = F.regexp_extract(raw, pattern, 1)
-    return F.when((lit_text != F.lit("")) & (lit_text.try_cast("double") == typed), lit_text)
+    names = "|".join(keys)
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # After normalisation the text must be exactly this shape.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def normalise_time_text(s: Column) -> Column:
@@ -30,10 +30,26 @@ def parse_exchange_time(s: Column) -> tuple[Column, Column]:
     """
     norm = normalise_time_text(s)
     ok = F.coalesce(norm.rlike(TIME_SHAPE), F.lit(False))
-    seconds = F.try_to_timestamp(F.substring(norm, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
+    seconds = F.try_to_timestamp(F.concat(F.substring(norm, 1, 19), F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     frac = F.rpad(F.coalesce(F.regexp_extract(norm, r"\.([0-9]{1,9})$", 1), F.lit("")), 9, "0")
     epoch_s = F.unix_seconds(seconds)
     ns = F.try_add(F.try_multiply(epoch_s, F.lit(1_000_000_000)), frac.cast("bigint"))
     ns = F.when(ok, ns)
     micros = F.when(ns.isNotNull(), epoch_s * F.lit(1_000_000) + F.substring(frac, 1, 6).cast("bigint"))
     return F.timestamp_micros(micros), ns
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of an instant's UTC hour."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """0 to 23, in UTC."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")

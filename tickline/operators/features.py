@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.functions.quotes import imbalance, mid, spread, spread_bps, zero_to_null
-from tickline.functions.timestamps import parse_exchange_time
+from tickline.functions.timestamps import parse_exchange_time, utc_date
 from tickline.operators.frames import flatten_tickers
 from tickline.operators.staging import pin
 from tickline.schemas import FEATURE, FEATURE_FIELDS, FEATURE_TABLE_COLUMNS, MEASURES
@@ -99,13 +99,19 @@ def decoded_messages(messages: DataFrame, value_col: str = "value", keep: list[s
         any_field = any_field | j.getField(f).isNotNull()
     syntax_only = F.from_json(F.col(value_col), "_probe string, _corrupt_record string", opts)
     is_object = (
-        F.when(j.isNull(), F.lit(False))
+        F.when(j.isNull() | _odd_infinity(F.col(value_col)), F.lit(False))
         .when(j.getField("_corrupt_record").isNull() | any_field, F.lit(True))
         .otherwise(F.coalesce(syntax_only.getField("_corrupt_record").isNull(), F.lit(False)))
     )
     return parsed.select(*keep, F.col(value_col), "_j", is_object.alias("_is_object"))
 
 
+def _odd_infinity(text: Column) -> Column:
+    """Whether a bare value is spelled INF or with a plus, which the parser takes but the topic doesn't allow."""
+    bare = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    return F.coalesce(F.when(text.rlike(r"INF|\+Inf"), bare.rlike(r"INF|\+Inf")), F.lit(False))
+
+
 def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
@@ -117,12 +123,15 @@ def decode_feature_messages(messages: DataFrame, value_col: str = "value", keep:
     Measures must be finite JSON numbers; ``sequence_num`` an integer from 0 to
     2^63-1.  Absent keys, JSON null and anything else give null.
     """
-    keep = keep or []
+    return _typed_columns(decoded_messages(messages, value_col, keep), keep or [])
+
+
+def _typed_columns(decoded: DataFrame, keep: list[str]) -> DataFrame:
     j = F.col("_j")
     seq = j.getField("sequence_num")
     cols = [j.getField("symbol").alias("symbol"), j.getField("exchange_ts").alias("exchange_ts"), F.when(seq >= 0, seq).alias("sequence_num")]
     cols += [_finite(j.getField(m)).alias(m) for m in MEASURES]
-    return decoded_messages(messages, value_col, keep).where(F.col("_is_object")).select(*keep, *cols)
+    return decoded.where(F.col("_is_object")).select(*keep, *cols)
 
 
 def _load(decoded: DataFrame, keep_nulls: bool, keep: list[str]) -> DataFrame:
@@ -140,7 +149,7 @@ def _load(decoded: DataFrame, keep_nulls: bool, keep: list[str]) -> DataFrame:
             cols[m] = F.coalesce(cols[m], F.lit(0.0))
     out = decoded.select(*keep, ts.alias("exchange_ts"), ns.alias("exchange_ts_ns"), *[c.alias(n) for n, c in cols.items()])
     out = pin(out, ["exchange_ts", "exchange_ts_ns"]).where(F.col("exchange_ts_ns").isNotNull())
-    date = F.date_from_unix_date(F.floor(F.unix_micros(F.col("exchange_ts")) / F.lit(86_400_000_000)).cast("int"))
+    date = utc_date(F.col("exchange_ts"))
     return out.select(*keep, *[F.col(c) if c != "date" else date.alias("date") for c in FEATURE_TABLE_COLUMNS])
 
 
@@ -162,7 +171,10 @@ def feature_load_rejects(messages: DataFrame, value_col: str = "value") -> DataF
     ``invalid_json`` when the value is not a JSON object, else
     ``bad_timestamp`` when the exchange time is absent, null or fails the time rule.
     """
-    decoded = decoded_messages(messages, value_col, keep=["broker_ts"])
+    return _rejects(decoded_messages(messages, value_col, keep=["broker_ts"]), value_col)
+
+
+def _rejects(decoded: DataFrame, value_col: str) -> DataFrame:
     _, ns = parse_exchange_time(F.col("_j").getField("exchange_ts"))
     reason = F.when(~F.col("_is_object"), F.lit(REASON_INVALID_JSON)).when(ns.isNull(), F.lit(REASON_BAD_TIMESTAMP))
     return (
@@ -171,6 +183,11 @@ def feature_load_rejects(messages: DataFrame, value_col: str = "value") -> DataF
     )
 
 
-def split_feature_load(messages: DataFrame, keep_nulls: bool = False, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """``(table_rows, rejects)`` of one feature-topic DataFrame; every message lands in exactly one."""
-    return load_features(decode_feature_messages(messages, value_col), keep_nulls), feature_load_rejects(messages, value_col)
+def decode_once(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """A batch of the topic decoded for ``split_feature_load``; persist it to read and parse the batch once."""
+    return decoded_messages(messages, value_col, keep=["broker_ts"])
+
+
+def split_feature_load(decoded: DataFrame, keep_nulls: bool = False, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """``(table_rows, rejects)`` of a decoded batch; every message lands in exactly one."""
+    return load_features(_typed_columns(decoded, []), keep_nulls), _rejects(decoded, value_col)

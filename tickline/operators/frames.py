@@ -17,8 +17,10 @@ from tickline.functions.json_values import (
     decimal_from_text,
     is_json_string,
     json_text,
+    number_text,
     trim_ws,
 )
+from tickline.functions.timestamps import utc_date, utc_hour, utc_hour_of_day
 from tickline.operators.staging import pin
 from tickline.schemas import TICKER_DECIMALS, TICKER_FIELDS
 
@@ -47,19 +49,14 @@ def _as_array(v: Column) -> Column:
 
 
 def ticker_objects(event: Column) -> Column:
-    """The ``tickers`` of one event as an array of ticker structs (null for non-object elements).
-
-    Casting the whole array at once is the fast path; only an array holding a
-    non-object element falls back to casting element by element.
-    """
-    whole = F.try_variant_get(event, "$.tickers", "array<" + TICKER_TEXT_STRUCT + ">")
-    each = F.transform(F.try_variant_get(event, "$.tickers", "array<variant>"), _as_text_ticker)
-    return F.coalesce(whole, each)
+    """The ``tickers`` of one event as an array of ticker structs (null for non-object elements)."""
+    return F.transform(F.try_variant_get(event, "$.tickers", "array<variant>"), _as_text_ticker)
 
 
 def _as_text_ticker(v: Column) -> Column:
     """Ticker object with decimals as text; null when ``v`` is not an object."""
-    return F.try_variant_get(v, "$", TICKER_TEXT_STRUCT)
+    t = F.try_variant_get(v, "$", TICKER_STRUCT)
+    return F.when(t.isNotNull(), F.struct(t.getField("product_id").alias("product_id"), *[number_text(t.getField(d)).alias(d) for d in TICKER_DECIMALS]))
 
 
 def _typed_ticker(t: Column) -> list[Column]:
@@ -93,6 +90,14 @@ def _integer_text(text: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
+def frame_sequence(value: Column) -> Column:
+    """A frame's sequence number where it is an integer within BIGINT, with or without tickers."""
+    j = F.from_json(value, "sequence_num string, _corrupt_record string", _FLAT_OPTIONS)
+    env = F.try_variant_get(parse_json(value), "$", ENVELOPE_STRUCT)
+    settled = j.isNotNull() & j.getField("_corrupt_record").isNull()
+    return F.when(settled, _integer_text(j.getField("sequence_num"))).otherwise(bigint_rule(env.getField("sequence_num")))
+
+
 def _events_from_variant(value: Column) -> Column:
     """Fallback for frames the typed decode cannot take: the same events array, built from VARIANT."""
     events = _as_array(F.try_variant_get(parse_json(value), "$.events", "variant"))
@@ -311,7 +316,7 @@ def frame_status_hourly(frames: DataFrame, time_col: str = "broker_ts", value_co
     """Frames per UTC hour and gate status; a hash aggregate with map-side combine."""
     gated = with_gate(frames.select(time_col, value_col), value_col)
     return (
-        gated.select(F.date_trunc("hour", F.col(time_col)).alias("hour"), F.col("_status").alias("status"))
+        gated.select(utc_hour(F.col(time_col)).alias("hour"), F.col("_status").alias("status"))
         .groupBy("hour", "status")
         .agg(F.count(F.lit(1)).alias("frames"))
     )
@@ -376,25 +381,15 @@ def string_product_ids(value: Column) -> Column:
     )
 
 
-def select_products(frames: DataFrame, products: list[str] | DataFrame, value_col: str = "value") -> DataFrame:
+def select_products(frames: DataFrame, products: DataFrame, value_col: str = "value") -> DataFrame:
     """Frames carrying ticker data for any of ``products`` (exact match on string product ids).
 
-    ``products`` is either a bounded Python list (a map-side filter, no
-    shuffle) or a DataFrame with a ``product_id`` column for product lists of
-    unbounded size (an equi semi-join, then one row per frame).
+    ``products`` has a ``product_id`` column and may be of any length.  A frame
+    naming several of them matches several times; one row per ``msg_id`` stays.
     """
-    cols = frames.columns
-    staged = pin(frames.select(*cols, string_product_ids(F.col(value_col)).alias("_pids")), ["_pids"])
-    if isinstance(products, list):
-        wanted = F.array(*[F.lit(p) for p in products]) if products else F.array().cast("array<string>")
-        return staged.where(F.arrays_overlap(F.col("_pids"), wanted) == F.lit(True)).select(*cols)
-    hits = (
-        staged.select("msg_id", F.explode("_pids").alias("_pid"))
-        .join(products.select(F.col("product_id").alias("_pid")).distinct(), "_pid", "left_semi")
-        .select("msg_id")
-        .distinct()
-    )
-    return frames.join(hits, "msg_id", "left_semi")
+    named = frames.select(*frames.columns, F.explode(string_product_ids(F.col(value_col))).alias("_pid"))
+    matched = named.join(products.select(F.col("product_id").alias("_pid")), "_pid", "left_semi")
+    return matched.select(*frames.columns).dropDuplicates(["msg_id"])
 
 
 def archive_records(frames: DataFrame, exchange: str, ingest_time: Column | None = None, value_col: str = "value") -> DataFrame:
@@ -415,8 +410,8 @@ def with_archive_keys(records: DataFrame, time_col: str = "ingest_time") -> Data
     t = F.col(time_col)
     return records.select(
         "*",
-        F.year(t).alias("year"),
-        F.month(t).alias("month"),
-        F.dayofmonth(t).alias("day"),
-        F.hour(t).alias("hour"),
+        F.year(utc_date(t)).alias("year"),
+        F.month(utc_date(t)).alias("month"),
+        F.dayofmonth(utc_date(t)).alias("day"),
+        utc_hour_of_day(t).alias("hour"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.json_values import decimal_from_text, decimal_rule, is_json_string, json_text, number_literal, trim_ws
+from tickline.functions.json_values import decimal_from_text, decimal_rule, is_json_string, json_text, quote_numbers, trim_ws
 from tickline.operators import frames as FR
 from tickline.operators.frames import parse_json, ticker_objects
 from tickline.operators.staging import pin
@@ -47,25 +47,19 @@ def validate_enriched(messages: DataFrame, value_col: str = "value", keep: list[
     return enriched_messages(messages, value_col, keep).select(*keep, F.col("_ok").alias("valid"))
 
 
-def decimal_text(raw: Column, key: str, v: Column) -> Column:
-    """A decimal's text as written: trimmed string content, or the literal of a JSON number."""
-    typed = F.try_variant_get(v, "$", "double")
-    return F.when(is_json_string(v), trim_ws(json_text(v))).otherwise(
-        F.coalesce(number_literal(raw, key, typed), json_text(v))
-    )
-
-
 def live_ticks(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Valid enriched ticks reshaped to the live tick: ``product_id`` becomes ``symbol``, extras dropped."""
     if keep is None:
         keep = [c for c in ("msg_id",) if c in messages.columns]
-    staged = pin(enriched_messages(messages, value_col, keep), ["_ok"]).where(F.col("_ok"))
-    e = F.col("_e")
+    valid = pin(enriched_messages(messages, value_col, keep), ["_ok"]).where(F.col("_ok"))
+    written = F.try_variant_get(parse_json(quote_numbers(F.col("_text"), TICKER_DECIMALS)), "$", ENRICHED_STRUCT)
+    staged = pin(valid.select(*keep, written.alias("_w")), ["_w"])
+    w = F.col("_w")
     return staged.select(
         *keep,
-        json_text(e.getField("product_id")).alias("symbol"),
-        *[decimal_text(F.col("_text"), d, e.getField(d)).alias(d) for d in TICKER_DECIMALS],
-        *[json_text(e.getField(s)).alias(s) for s in ENRICHED_EXTRA],
+        json_text(w.getField("product_id")).alias("symbol"),
+        *[trim_ws(json_text(w.getField(d))).alias(d) for d in TICKER_DECIMALS],
+        *[json_text(w.getField(s)).alias(s) for s in ENRICHED_EXTRA],
     )
 
 
@@ -89,7 +83,8 @@ def enrich_tickers(frames: DataFrame, value_col: str = "value") -> DataFrame:
     and imbalance are computed on the decimals and written as plain decimal
     text (imbalance is null when the size sum is 0).
     """
-    tickers = pin(frames.select("msg_id", FR.typed_tickers(F.col(value_col)).alias("_all")), ["_all"])
+    written = quote_numbers(F.col(value_col), TICKER_DECIMALS)
+    tickers = pin(frames.select("msg_id", FR.typed_tickers(written).alias("_all")), ["_all"])
     staged = tickers.select("msg_id", F.explode("_all").alias("_t"))
     tc = F.col("_t")
     dec = {d: decimal_from_text(tc.getField(d)) for d in TICKER_DECIMALS}

@@ -8,16 +8,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline.functions.timestamps import utc_date, utc_hour
 from tickline.operators import candles as C
 from tickline.operators import features as FT
 from tickline.operators import frames as FR
 from tickline.operators import live as LV
+from tickline.operators import reports as RP
 from tickline.sources import tables as TB
 
 EXCHANGE = "nimbus"
 COLLECTOR_ZONE = "-05:00"
-# Largest product list applied as an in-memory filter; longer lists are joined.
-PRODUCT_LIST_LIMIT = 10_000
 
 # What archive_records returns, in DuckDB SQL over the landed raw_frames table.
 ARCHIVE_RECORDS_SQL = """
@@ -35,9 +35,9 @@ WHERE value <> ''
 """
 
 
-def _raw(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
     TB.use_utc(spark)
-    return TB.read_table(spark, folder, "raw_frames", spread=spread)
+    return TB.read_table(spark, folder, "raw_frames")
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,16 +45,9 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_table(spark, folder, "feature_messages")
 
 
-def subscribed_products(spark: SparkSession, folder: str, channel: str = "ticker") -> list[str] | DataFrame:
-    """Product ids subscribed on ``channel``.
-
-    A list when it has at most ``PRODUCT_LIST_LIMIT`` entries (checked with a
-    bounded ``limit``), which turns product selection into a map-side filter;
-    otherwise the DataFrame itself, to be joined.
-    """
-    subs = TB.read_table(spark, folder, "subscriptions").where(F.col("channel") == F.lit(channel)).select("product_id").distinct()
-    head = [r.product_id for r in subs.limit(PRODUCT_LIST_LIMIT + 1).collect()]
-    return subs if len(head) > PRODUCT_LIST_LIMIT else sorted(head)
+def subscribed_products(spark: SparkSession, folder: str, channel: str = "ticker") -> DataFrame:
+    """Product ids subscribed on ``channel``."""
+    return TB.read_table(spark, folder, "subscriptions").where(F.col("channel") == F.lit(channel)).select("product_id")
 
 
 # ---------------------------------------------------------------- frames
@@ -116,7 +109,7 @@ def archive_records(spark: SparkSession, folder: str) -> DataFrame:
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every non-empty raw frame under exchange/year/month/day/hour and read it back."""
     out = TB.run_folder(spark, "raw_archive")
-    records = FR.with_archive_keys(FR.archive_records(_raw(spark, folder, spread=False), EXCHANGE, ingest_time=F.col("broker_ts")))
+    records = FR.with_archive_keys(FR.archive_records(_raw(spark, folder), EXCHANGE, ingest_time=F.col("broker_ts")))
     TB.write_archive(records, out)
     return TB.read_archive(spark, out)
 
@@ -124,7 +117,7 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
 def archive_relayout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the old collector's archive into the UTC exchange/year/month/day/hour layout."""
     TB.use_utc(spark)
-    legacy = TB.read_table(spark, folder, "legacy_archive", spread=False)
+    legacy = TB.read_table(spark, folder, "legacy_archive")
     out = TB.run_folder(spark, "archive_relayout")
     TB.write_archive(relayout_records(legacy), out)
     return TB.read_archive(spark, out)
@@ -132,7 +125,7 @@ def archive_relayout(spark: SparkSession, folder: str) -> DataFrame:
 
 def relayout_records(legacy: DataFrame, zone: str = COLLECTOR_ZONE) -> DataFrame:
     """Legacy archive rows with ingest time moved from the collector's zone to UTC and keyed by their own time."""
-    utc = F.to_utc_timestamp(F.col("ingest_time").cast("timestamp"), zone)
+    utc = F.concat(F.col("ingest_time").cast("string"), F.lit(zone)).cast("timestamp")
     return FR.with_archive_keys(legacy.select(utc.alias("ingest_time"), "exchange", "payload"))
 
 
@@ -253,7 +246,7 @@ def candles_keep_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def partial_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Partial candles of all widths per broker hour (stand-in micro-batches), with order keys."""
-    msgs = _messages(spark, folder).withColumn("batch", F.date_trunc("hour", F.col("broker_ts")))
+    msgs = _messages(spark, folder).withColumn("batch", utc_hour(F.col("broker_ts")))
     rows = FT.load_features(FT.decode_feature_messages(msgs, keep=["batch"]), keep=["batch"])
     return C.partials_all_widths(rows, by=["batch"])
 
@@ -272,7 +265,7 @@ def candles_from_1s(spark: SparkSession, folder: str) -> DataFrame:
 def candle_tables_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four candle tables from the feature topic and read them back."""
     out = TB.run_folder(spark, "candle_tables")
-    TB.write_candle_tables(C.candles_all_widths(_loaded(spark, folder)), out)
+    TB.write_candle_tables(C.partials_all_widths(_loaded(spark, folder)), out)
     return TB.read_candle_tables(spark, out)
 
 
@@ -284,12 +277,8 @@ def raw_to_candles_1m(spark: SparkSession, folder: str) -> DataFrame:
 def subscribed_candles_1m(spark: SparkSession, folder: str) -> DataFrame:
     """1-minute candles from raw frames for the subscribed products only."""
     rows = FT.load_features(FT.frames_to_features(_raw(spark, folder)))
-    products = subscribed_products(spark, folder)
-    if isinstance(products, list):
-        rows = rows.where(F.col("symbol").isin(products))
-    else:
-        rows = rows.join(products.withColumnRenamed("product_id", "symbol"), "symbol", "left_semi")
-    return C.candles(rows, "1m")
+    products = subscribed_products(spark, folder).withColumnRenamed("product_id", "symbol")
+    return C.candles(rows.join(products, "symbol", "left_semi"), "1m")
 
 
 # ---------------------------------------------------------------- live feed
@@ -320,3 +309,52 @@ def frames_to_live_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return LV.frames_to_live_ticks(_raw(spark, folder))
 
 
+# ---------------------------------------------------------------- loads into existing tables
+
+
+def daily_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw frames day by day into one archive and one feature table; the feature table read back.
+
+    Late tickers belong to dates that earlier loads wrote; every load keeps the others' rows.
+    """
+    raw = _raw(spark, folder)
+    out = TB.run_folder(spark, "daily_loads")
+    arrived = utc_date(F.col("broker_ts"))
+    for day in sorted(r[0] for r in raw.select(arrived).distinct().collect()):
+        frames = raw.where(arrived == F.lit(day))
+        records = FR.with_archive_keys(FR.archive_records(frames, EXCHANGE, ingest_time=F.col("broker_ts")))
+        TB.write_archive(records, f"{out}/archive", load=str(day))
+        TB.write_feature_table(FT.load_features(FT.frames_to_features(frames)), f"{out}/features", load=str(day))
+    return TB.read_feature_table(spark, f"{out}/features")
+
+
+def backfill_live_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Add archived payloads to the live feature table and to the four candle tables; the candles read back."""
+    out = TB.run_folder(spark, "backfill_live_tables")
+    for load, rows in (("live", _loaded(spark, folder)), ("archive", _archive_features(spark, folder))):
+        TB.write_feature_table(rows, f"{out}/features", load=load)
+        TB.write_candle_tables(C.partials_all_widths(rows), f"{out}/candles", load=load)
+    return TB.read_candle_tables(spark, f"{out}/candles").drop("date")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def frame_quality_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of usable, invalid and zero-book tickers per product, to spot a degrading feed."""
+    return RP.frame_quality_by_product(_raw(spark, folder))
+
+
+def spread_profile_5m(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-weighted mean spread and share of crossed or locked books per product and five minutes."""
+    return RP.spread_profile(_loaded(spark, folder))
+
+
+def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames that never arrived, as gaps in the sequence numbers, to know what to backfill."""
+    return RP.sequence_gaps(_raw(spark, folder))
+
+
+def imbalance_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether size imbalance foretells the mid price's move over the next minute, per product."""
+    return RP.imbalance_signal(_loaded(spark, folder))

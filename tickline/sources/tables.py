@@ -16,37 +16,33 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.schemas import ARCHIVE_PARTITIONS, CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS
+from tickline.functions.timestamps import utc_date
+from tickline.operators.candles import finish, merge_candles
+from tickline.schemas import ARCHIVE_PARTITIONS, CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS, MEASURES
 
-CANDLE_TABLES = {"1s": "candles_1s", "1m": "candles_1m", "5m": "candles_5m", "15m": "candles_15m"}
+FEATURE_TABLE_SCHEMA = (
+    "symbol string, exchange_ts timestamp, sequence_num long, "
+    + ", ".join(f"{m} double" for m in MEASURES)
+    + ", exchange_ts_ns long, date date, batch string"
+)
+CANDLE_TABLE_SCHEMA = (
+    "symbol string, ts timestamp, open double, high double, low double, close double, volume double, "
+    "open_key decimal(38,0), close_key decimal(38,0), width string, date date, batch string"
+)
+ARCHIVE_SCHEMA = "ingest_time timestamp, payload string, exchange string, year int, month int, day int, hour int"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """A landed table ``<folder>/<name>.parquet``.
-
-    When the table arrives in fewer input splits than the cluster has cores
-    (one large file with one row group, say), the rows are dealt round-robin
-    over all cores so the JSON parsing that follows is not serialised on one
-    task.  Big tables arrive in far more splits than cores and are left as
-    they are, with no shuffle.  ``spread=False`` keeps the file order (for
-    jobs that only copy rows, where order means fewer output files).
-    """
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    if not spread:
-        return df
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the input splits as they are.
-        return df
-    return df.repartition(cores) if splits < cores else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table ``<folder>/<name>.parquet``, in its own splits and order."""
+    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Jobs read and write UTC: bucket starts, dates and archive hours are UTC."""
+    """Session settings of the jobs: times shown in UTC and written with statistics, and JSON objects
+    that repeat a key are read (the last value counts) instead of being taken for malformed."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -68,36 +64,39 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "tickline", job, f"{stamp}-{uuid.uuid4().hex[:12]}")
 
 
-def _layout(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range-partition on the full sort key, then sort inside each task.
-
-    Used for aggregated (small) tables.  Ranging on (date, symbol, time)
-    rather than hashing on the symbol keeps a hot symbol spread over many
-    tasks; each output file then holds one sorted run of its date partition.
-    """
-    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
-
-
-def write_feature_table(rows: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
-    """Write feature-table rows partitioned by date, each file sorted by symbol and exchange time.
+def write_load(rows: DataFrame, path: str, load: str, keys: list[str], sort: list[str], max_records_per_file: int = 5_000_000) -> None:
+    """Add one load's rows to the table at ``path``, partitioned by ``keys`` and then by the load.
 
-    Each task sorts its own rows; there is no shuffle and no sampling pass
-    over the (expensive to recompute) input.  Ticks arrive in time order, so
-    a task touches few dates and writes few files.  Re-running over the same
-    input replaces the date partitions it covers (dynamic partition
-    overwrite), so the rows are never written twice.
+    Every load has folders of its own, so loads that share a date keep each
+    other's rows; the same load run again replaces only what it wrote.  Each
+    task sorts its own rows: there is no shuffle, and as rows arrive in time
+    order a task touches few partitions.
     """
     (
-        rows.select(*FEATURE_TABLE_COLUMNS)
-        .sortWithinPartitions("date", "symbol", "exchange_ts_ns", "sequence_num")
+        rows.withColumn("batch", F.lit(load))
+        .sortWithinPartitions(*keys, *sort)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("date")
+        .partitionBy(*keys, "batch")
         .parquet(path)
     )
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table with a given schema, so that one without any rows can be read too."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_feature_table(rows: DataFrame, path: str, load: str = "full") -> None:
+    """Add a load's feature rows, partitioned by date, each file sorted by symbol and exchange time."""
+    write_load(rows.select(*FEATURE_TABLE_COLUMNS), path, load, ["date"], ["symbol", "exchange_ts_ns", "sequence_num"])
+
+
+def _utc(time: dt.datetime) -> dt.datetime:
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
 def read_feature_table(
     spark: SparkSession,
     path: str,
@@ -110,78 +109,54 @@ def read_feature_table(
     The date bounds are added explicitly: a filter on the timestamp alone
     would not prune the date partitions.
     """
-    df = spark.read.parquet(path)
+    df = _read(spark, path, FEATURE_TABLE_SCHEMA)
     if start is not None:
-        df = df.where((F.col("date") >= F.lit(start.date())) & (F.col("exchange_ts") >= F.lit(start)))
+        start = _utc(start)
+        df = df.where((F.col("date") >= F.lit(start.astimezone(dt.timezone.utc).date())) & (F.col("exchange_ts") >= F.lit(start)))
     if end is not None:
-        last_day = (end - dt.timedelta(microseconds=1)).date()
+        end = _utc(end)
+        last_day = (end - dt.timedelta(microseconds=1)).astimezone(dt.timezone.utc).date()
         df = df.where((F.col("date") <= F.lit(last_day)) & (F.col("exchange_ts") < F.lit(end)))
     if symbols is not None:
         df = df.where(F.col("symbol").isin(list(symbols)))
     return df.select(*FEATURE_TABLE_COLUMNS)
 
 
-def write_candle_tables(candles: DataFrame, root: str, max_records_per_file: int = 5_000_000) -> None:
-    """Write each width to its own table under ``root``, partitioned by date, sorted by symbol and ts.
+def write_candle_tables(partials: DataFrame, root: str, load: str = "full") -> None:
+    """Add a load's candles to the tables ``width=1s`` to ``width=15m`` under ``root``, in one pass.
 
-    ``candles`` carries a ``width`` column; each width is written with
-    dynamic partition overwrite, so writing the same input again leaves one
-    row per bucket.
+    ``partials`` has one row per width, symbol and bucket with the order keys
+    of open and close, so that candles of several loads can be merged when
+    they are read.  Each table is partitioned by date and sorted by symbol and ts.
     """
-    dated = candles.withColumn("date", F.to_date(F.col("ts")))
-    for width, table in CANDLE_TABLES.items():
-        part = dated.where(F.col("width") == F.lit(width)).select(*CANDLE_COLUMNS, "date")
-        (
-            _layout(part, ["date", "symbol", "ts"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", max_records_per_file)
-            .partitionBy("date")
-            .parquet(os.path.join(root, table))
-        )
+    dated = partials.select("width", *CANDLE_COLUMNS, "open_key", "close_key", utc_date(F.col("ts")).alias("date"))
+    order = ["width", "date", "symbol", "ts"]
+    write_load(dated.repartitionByRange(*order), root, load, order[:2], order[2:])
 
 
 def read_candle_tables(spark: SparkSession, root: str, widths: list[str] | None = None) -> DataFrame:
-    """The candle tables under ``root`` as one DataFrame with ``width`` and ``date`` columns."""
-    from functools import reduce
-
-    parts = []
-    for width, table in CANDLE_TABLES.items():
-        if widths is not None and width not in widths:
-            continue
-        df = spark.read.parquet(os.path.join(root, table))
-        parts.append(df.select(F.lit(width).alias("width"), *CANDLE_COLUMNS, "date"))
-    return reduce(DataFrame.unionByName, parts)
+    """The candle tables under ``root``: one row per width, symbol and bucket over all loads, with ``date``."""
+    df = _read(spark, root, CANDLE_TABLE_SCHEMA)
+    if widths is not None:
+        df = df.where(F.col("width").isin(widths))
+    by = ["width", "date"]
+    return finish(merge_candles(df, by=by), by=by).select("width", *CANDLE_COLUMNS, "date")
 
 
-def write_archive(records: DataFrame, path: str, max_records_per_file: int = 500) -> None:
-    """Write archive records as Parquet under exchange/year/month/day/hour directories.
+def write_archive(records: DataFrame, path: str, load: str = "full", max_records_per_file: int = 500) -> None:
+    """Add a load's archive records under exchange/year/month/day/hour directories.
 
     ``records`` already carries the directory keys.  No file holds more than
-    ``max_records_per_file`` rows (the collector's flush size).  Frames
-    arrive in time order, so each task's rows fall in a few consecutive hours;
-    a local sort on the directory keys writes them without a shuffle.
+    ``max_records_per_file`` rows (the collector's flush size).
     """
-    (
-        records.sortWithinPartitions(*ARCHIVE_PARTITIONS, "ingest_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*ARCHIVE_PARTITIONS)
-        .parquet(path)
-    )
+    write_load(records, path, load, ARCHIVE_PARTITIONS, ["ingest_time"], max_records_per_file)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive with its directory keys as INT columns."""
-    return spark.read.option("basePath", path).parquet(path).select(
-        "ingest_time",
-        "exchange",
-        "payload",
-        *[F.col(c).cast("int").alias(c) for c in ARCHIVE_PARTITIONS[1:]],
-    )
+    return _read(spark, path, ARCHIVE_SCHEMA).select("ingest_time", "exchange", "payload", *ARCHIVE_PARTITIONS[1:])
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Write a reject report (append-free overwrite of the run's own folder)."""
+    """Write a reject report (overwrite of the run's own folder)."""
     rejects.write.mode("overwrite").parquet(path)

@@ -6,12 +6,11 @@ started ``StreamingQuery`` objects.  Progress lives in each query's own
 checkpoint, so a stopped or failed job resumes where it left off:
 
 * plain appends use the file sink, which commits each micro-batch exactly once;
-* jobs that need sorting or read-modify-write use ``foreachBatch`` and write by
-  ``(partition, batch key)`` with dynamic partition overwrite, so a replayed
-  micro-batch rewrites its own files instead of adding rows.
+* jobs that sort their output use ``foreachBatch`` and write each micro-batch to
+  folders of its own, so a replayed one rewrites its files instead of adding rows.
 
-Nothing is dropped for being late: candles are kept as mergeable partials and
-re-merged per affected date, so a late row lands in its own bucket.
+Nothing is dropped for being late: candles are kept mergeable, so a late row
+lands in its own bucket.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickline.functions.timestamps import utc_date
 from tickline.operators import candles as C
 from tickline.operators import features as FT
 from tickline.operators import frames as FR
@@ -78,33 +78,19 @@ def feature_stream(frames: DataFrame, topic_path: str, checkpoint: str, trigger:
     return TR.write_files(messages, topic_path, checkpoint, trigger)
 
 
-def _write_by_batch(df: DataFrame, path: str, partitions: list[str], sort: list[str]) -> None:
-    """Write one micro-batch by ``partitions`` (ending in the batch key), each file sorted by ``sort``."""
-    (
-        df.sortWithinPartitions(*partitions, *sort)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-
-
 def feature_table_load(messages: DataFrame, table_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None):
-    """Load the feature topic into the date-partitioned feature table; unloadable messages go to ``rejects_path``.
-
-    Table layout: ``date=/batch=/`` files sorted by symbol and exchange time.
-    """
+    """Load the feature topic into the date-partitioned feature table; unloadable messages go to ``rejects_path``."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        key = TR.batch_key(checkpoint, batch_id)
-        # The micro-batch feeds two writes; read it from the source once.
-        batch = batch.persist()
+        key = TR.batch_key(batch, batch_id)
+        # The micro-batch feeds two writes; read and decode it once.
+        decoded = FT.decode_once(batch).persist()
         try:
-            rows, rejects = FT.split_feature_load(batch)
-            _write_by_batch(rows.withColumn("batch", F.lit(key)), table_path, ["date", "batch"], ["symbol", "exchange_ts_ns"])
-            _write_by_batch(rejects.withColumn("batch", F.lit(key)), rejects_path, ["batch"], ["broker_ts"])
+            rows, rejects = FT.split_feature_load(decoded)
+            TB.write_feature_table(rows, table_path, load=key)
+            TB.write_load(rejects, rejects_path, key, [], ["broker_ts"])
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return (
         messages.writeStream.foreachBatch(load_batch)
@@ -114,65 +100,24 @@ def feature_table_load(messages: DataFrame, table_path: str, rejects_path: str,
     )
 
 
-def _partials_with_date(rows: DataFrame) -> DataFrame:
-    return C.partials_all_widths(rows, by=[]).withColumn("date", F.to_date("ts"))
-
-
-def refresh_candle_tables(spark, partials_path: str, candles_root: str, touched: DataFrame) -> None:
-    """Re-merge the partials of the (width, date) pairs in ``touched`` into the four candle tables.
-
-    The semi-join on the partition columns lets Spark prune the partial table
-    to those dates; each width's table is rewritten for those dates only.
-    ``touched`` holds at most four rows per calendar date of one micro-batch,
-    so it is broadcast.
-    """
-    partials = spark.read.parquet(partials_path).join(F.broadcast(touched), ["width", "date"], "left_semi")
-    # Four writes read the same merge; keep it for the length of this micro-batch only.
-    merged = C.finish(C.merge_candles(partials, by=["width", "date"]), by=["width", "date"]).persist()
-    try:
-        _write_widths(merged, candles_root)
-    finally:
-        merged.unpersist()
-
-
-def _write_widths(merged: DataFrame, candles_root: str) -> None:
-    for width, table in TB.CANDLE_TABLES.items():
-        part = merged.where(F.col("width") == F.lit(width)).select(*CANDLE_COLUMNS, "date")
-        (
-            part.repartitionByRange(F.col("date"), F.col("symbol"), F.col("ts"))
-            .sortWithinPartitions("date", "symbol", "ts")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(os.path.join(candles_root, table))
-        )
-
-
 def candle_stream(messages: DataFrame, candles_root: str, rejects_path: str, checkpoint: str, trigger: dict | None = None):
     """Keep the four candle tables current from the feature topic, late rows included.
 
-    Each micro-batch writes partial candles (with open and close order keys)
-    under ``<candles_root>/_partials`` by width/date/batch, then re-merges the
-    touched dates into ``candles_1s`` ... ``candles_15m``.  The partial merge
-    is associative, so the tables equal one aggregation over all rows however
-    the input was split; a replayed batch overwrites its own partials.
+    Each micro-batch adds its own candles, with the order keys of open and
+    close, and reading the tables merges them. So a batch costs the same
+    however many came before, a late row counts in its own bucket, and a
+    replayed batch overwrites only its own candles.
     """
-    partials_path = os.path.join(candles_root, "_partials")
 
     def candle_batch(batch: DataFrame, batch_id: int) -> None:
-        key = TR.batch_key(checkpoint, batch_id)
-        batch = batch.persist()
+        key = TR.batch_key(batch, batch_id)
+        decoded = FT.decode_once(batch).persist()
         try:
-            rows, rejects = FT.split_feature_load(batch)
-            partials = _partials_with_date(rows).withColumn("batch", F.lit(key))
-            _write_by_batch(partials, partials_path, ["width", "date", "batch"], ["symbol", "ts"])
-            _write_by_batch(rejects.withColumn("batch", F.lit(key)), rejects_path, ["batch"], ["broker_ts"])
+            rows, rejects = FT.split_feature_load(decoded)
+            TB.write_candle_tables(C.partials_all_widths(rows), candles_root, load=key)
+            TB.write_load(rejects, rejects_path, key, [], ["broker_ts"])
         finally:
-            batch.unpersist()
-        spark = batch.sparkSession
-        touched = spark.read.parquet(partials_path).where(F.col("batch") == F.lit(key)).select("width", "date").distinct()
-        if touched.limit(1).count():
-            refresh_candle_tables(spark, partials_path, candles_root, touched)
+            decoded.unpersist()
 
     return (
         messages.writeStream.foreachBatch(candle_batch)
@@ -195,36 +140,55 @@ def live_relay(enriched: DataFrame, subject_path: str, checkpoint: str, trigger:
     return TR.write_files(ticks, subject_path, checkpoint, trigger or {"processingTime": "1 second"})
 
 
-def closed_candles(
-    messages: DataFrame,
-    width: str,
-    lateness: str,
-    sink_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-):
-    """Emit each candle once, when the exchange-time watermark closes its bucket (append mode).
+def closed_candles(messages: DataFrame, width: str, lateness: str, sink_path: str, checkpoint: str, trigger: dict | None = None):
+    """Emit each candle when its bucket closes, and again, with a higher revision, when late rows change it.
 
-    Opt-in alternative to ``candle_stream`` for consumers that want final
-    candles only: rows arriving more than ``lateness`` behind the latest
-    exchange time are dropped by the watermark, and the newest open bucket is
-    not emitted until later rows move the watermark past its end.
+    A bucket is closed once the latest exchange time seen is ``lateness`` (an
+    interval such as '10 seconds') past its end. Nothing is dropped: the last
+    revision of a closed bucket covers all of its rows that have arrived. The
+    candles so far, and each batch's latest time, are kept beside the sink.
     """
-    rows = FT.load_features(FT.decode_feature_messages(messages))
-    key = C.order_key(F.col("exchange_ts_ns"), F.col("sequence_num"))
-    volume = F.coalesce(F.col("bid_qty"), F.lit(0.0)) + F.coalesce(F.col("ask_qty"), F.lit(0.0))
     seconds = C.WIDTHS[width]
-    candles = (
-        rows.select("symbol", "exchange_ts", "price", key.alias("_key"), volume.alias("_volume"))
-        .withWatermark("exchange_ts", lateness)
-        .groupBy(F.window("exchange_ts", f"{seconds} seconds"), "symbol")
-        .agg(
-            F.min_by("price", "_key").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "_key").alias("close"),
-            F.sum("_volume").alias("volume"),
-        )
-        .select(F.lit(width).alias("width"), "symbol", F.col("window.start").alias("ts"), "open", "high", "low", "close", "volume")
+    partials_path, clock_path = f"{sink_path}-partials", f"{sink_path}-clock"
+
+    def emit_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, TR.batch_key(batch, batch_id)
+        query = key.rsplit("-", 1)[0]
+        rows = FT.load_features(FT.decode_feature_messages(batch))
+        own = C.partial_candles(rows, seconds).withColumn("date", utc_date(F.col("ts")))
+        late_by = F.expr(f"INTERVAL {lateness}")
+        own = own.persist()
+        try:
+            TB.write_load(own, partials_path, key, ["date"], ["symbol", "ts"])
+            # The clock only moves on, and a replay starts from the same entry of the batch before.
+            before = None
+            if batch_id > 0:
+                before = spark.read.schema(_CLOCK).parquet(clock_path).where(F.col("batch") == f"{query}-{batch_id - 1:012d}").agg(F.max("latest")).first()[0]
+            seen = rows.agg(F.max("exchange_ts").alias("latest"))
+            clock = seen.select(F.greatest("latest", F.lit(before).cast("timestamp")).alias("latest"))
+            TB.write_load(clock, clock_path, key, [], ["latest"])
+            now = spark.read.schema(_CLOCK).parquet(clock_path).where(F.col("batch") == key).agg(F.max("latest")).first()[0]
+            end = F.timestamp_micros(F.unix_micros("ts") + seconds * 1_000_000) + late_by
+            touched = own.select("symbol", "ts", "date").where(end <= F.lit(now))
+            known = spark.read.schema(_PARTIALS).parquet(partials_path).where(F.col("batch").startswith(query) & (F.col("batch") <= key))
+            closing = known.where(end <= F.lit(now))
+            if before is not None:
+                # A bucket closed by this batch ends between the two clocks, so older dates aren't read for it.
+                slack = F.lit(before) - late_by - F.expr(f"INTERVAL {seconds} SECONDS")
+                closing = closing.where((F.col("date") >= utc_date(slack)) & (end > F.lit(before)))
+            changed = touched.unionAll(closing.select("symbol", "ts", "date")).distinct()
+            candles = C.finish(C.merge_candles(known.join(changed, ["symbol", "ts", "date"], "left_semi")))
+            TB.write_load(candles.select(F.lit(width).alias("width"), *CANDLE_COLUMNS, F.lit(batch_id).cast("long").alias("revision")), sink_path, key, [], ["symbol", "ts"])
+        finally:
+            own.unpersist()
+
+    return (
+        messages.writeStream.foreachBatch(emit_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or FEATURE_CHECKPOINT_INTERVAL))
+        .start()
     )
-    return TR.write_files(candles, sink_path, checkpoint, trigger or FEATURE_CHECKPOINT_INTERVAL)
+
+
+_CLOCK = "latest timestamp, batch string"
+_PARTIALS = "symbol string, ts timestamp, open double, high double, low double, close double, volume double, open_key decimal(38,0), close_key decimal(38,0), date date, batch string"
