@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
@@ -22,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.byte_pairs import REMEMBERED_WORDS, split_words, word_vocabulary
+from tickline.llm.byte_pairs import split_words, word_vocabulary
 from tickline.llm.corpus import read_documents, staged, texts
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 PIECES_PER_PARTITION = 4096
+#: Words whose ids a worker keeps between texts, about 250 MB; beyond it, it starts anew.
+REMEMBERED_WORDS = 1_200_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECE + ", sequence_id long, offset long, certified boolean, given_up boolean"
@@ -78,7 +81,7 @@ def _word_encoder(vocabulary: str):
         for i in range(0, len(new), 10_000):
             words = new[i : i + 10_000]
             for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
+                known[word] = array("I", found.ids).tobytes()
         return [b"".join(map(known.__getitem__, words)) for words in parts]
 
     return encode
