@@ -29,8 +29,8 @@ from tickline.llm.corpus import read_documents, staged, texts
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 PIECES_PER_PARTITION = 4096
-#: Words whose ids a worker keeps between texts, about 250 MB; beyond it, it starts anew.
-REMEMBERED_WORDS = 1_200_000
+#: Words whose ids a worker keeps between texts, about 260 MB; beyond it, it starts anew.
+REMEMBERED_WORDS = 1_600_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECE + ", sequence_id long, offset long, certified boolean, given_up boolean"
