@@ -23,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.llm.corpus import read_documents, texts
+from tickline.llm.corpus import kept, read_documents, texts
 
 REMEMBERED_WORDS = 400_000
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -122,14 +122,9 @@ class BytePairCodec(dict):
         return " ".join(map(self.tokens.__getitem__, array("I", ids)))
 
 
-_codecs: dict[str, BytePairCodec] = {}
-
-
 def codec(path: str) -> BytePairCodec:
-    """The codec of a vocabulary file, made once in each worker."""
-    if path not in _codecs:
-        _codecs[path] = BytePairCodec(path)
-    return _codecs[path]
+    """The codec of a vocabulary file, kept by the worker between tasks."""
+    return kept(f"codec of {path}", lambda: BytePairCodec(path))
 
 
 def round_trips(documents: DataFrame, vocabulary: str) -> DataFrame:

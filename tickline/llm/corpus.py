@@ -38,3 +38,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_kept: dict = {}
+
+
+def kept(owner: str, make):
+    """What a worker keeps between the tasks of one operator, such as the ids of words it has met.
+
+    Workers outlive their tasks and serve all operators, so asking for one owner's things drops any other's.
+    """
+    if owner not in _kept:
+        _kept.clear()
+        _kept[owner] = make()
+    return _kept[owner]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.corpus import read_documents, staged, texts
+from tickline.llm.corpus import kept, read_documents, staged, texts
 from tickline.llm.shared_hashes import shard_count, shared_hashes
 from tickline.llm.word_hashes import mix, ngram_hashes, word_blocks
 
@@ -68,6 +68,7 @@ def _sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, n_shingles, two words that identify the set, and the bands; null text has no shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept("sketches", dict)  # frees what other operators left in this worker
         for batch in batches:
             counts, one, two, banded = [], [], [], []
             for block in word_blocks(batch["text"], lower=True):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.byte_pairs import split_words, word_vocabulary
-from tickline.llm.corpus import read_documents, staged, texts
+from tickline.llm.corpus import kept, read_documents, staged, texts
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -58,20 +58,19 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE
     return texts(documents).mapInArrow(cut, PIECE)
 
 
-_encoders: dict = {}
+def _load_tokenizer(vocabulary: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, {}
 
 
 def _word_encoder(vocabulary: str):
     """A function from texts to their ids as bytes that hands each new word to the tokenizers library once."""
-    if vocabulary not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _encoders[vocabulary] = tokenizer, {}
-    tokenizer, known = _encoders[vocabulary]
+    tokenizer, known = kept(f"token ids of {vocabulary}", lambda: _load_tokenizer(vocabulary))
 
     def encode(many: list[str]) -> list[bytes]:
         parts = [split_words(text) for text in many]

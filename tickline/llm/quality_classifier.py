@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.corpus import read_documents
+from tickline.llm.corpus import kept, read_documents
 from tickline.llm.labelled import is_held_out, training_texts
 
 CHUNK, STEP = 256, 192
@@ -122,6 +122,7 @@ def quality_score(text: Column, network: ByteNetwork) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        kept("quality", dict)  # frees what other operators left in this worker
         for many in batches:
             many = many.fillna("").tolist()
             yield pd.Series(np.concatenate([network.score(many[i : i + 64]) for i in range(0, len(many), 64)] or [np.zeros(0)]), dtype=float)
