@@ -17,7 +17,7 @@ def rows(texts):
 ODD_TEXTS = [
     None, "", " \n\t ", "word", PASSAGE, PASSAGE, f"Before it all {PASSAGE} and after", "Ünïcode ÉÀ ΟΔΟΣ 日本語 🙂 ﬁ",
     "a\x00b\x01c \x1c \x85 d", "<|endoftext|> as text", " ".join(f"w{i % 977}x{i % 31}" for i in range(30_000)), "x" * 20_000,
-]
+]
 
 
 @pytest.fixture(scope="session")

@@ -62,7 +62,7 @@ def _spans(parts: Column) -> Column:
         span = F.struct(
             state["at"].alias("start"), end.alias("end"), part.alias("text"),
             F.right(state["last"], F.lit(1)).alias("before"), F.left(F.get(parts, state["k"] + 1), F.lit(1)).alias("after"),
-        )
+        )
         found = F.when(state["k"] % 2 == 1, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), (state["k"] + 1).alias("k"), part.alias("last"), found.alias("found"))
 
