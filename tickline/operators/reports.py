@@ -50,7 +50,7 @@ def spread_profile(rows: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
     buckets = weighed.groupBy("symbol", "ts").agg(
         F.sum(F.col("ns") * F.col("spread_bps")).alias("sum"), F.sum("ns").alias("ns"),
         F.min("exchange_ts_ns").alias("first"), F.max_by("spread_bps", "exchange_ts_ns").alias("last"),
-    )
+    )
     carried = F.lag("last").over(Window.partitionBy("symbol").orderBy("ts"))
     buckets = buckets.withColumn("carried", carried).withColumn("gap", F.when(F.col("carried").isNotNull(), F.col("first") - start).otherwise(0))
     mean = (F.col("sum") + F.coalesce("carried", F.lit(0.0)) * F.col("gap")) / (F.col("ns") + F.col("gap"))
