@@ -7,6 +7,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tickline.operators import candles as C
@@ -27,7 +28,9 @@ def test_feature_table_rewrite_is_idempotent_and_sorted(spark, sf001):
     back = TB.read_feature_table(spark, path)
     assert back.count() == rows.count()
     assert sorted(os.listdir(path))[0].startswith("_") or all(p.startswith("date=") or p.startswith("_") for p in os.listdir(path))
-    for f in glob.glob(os.path.join(path, "date=*", "*.parquet")):
+    files = glob.glob(os.path.join(path, "date=*", "batch=*", "*.parquet"))
+    assert files
+    for f in files:
         t = pq.read_table(f, columns=["symbol", "exchange_ts_ns"]).to_pylist()
         keys = [(r["symbol"], r["exchange_ts_ns"]) for r in t]
         assert keys == sorted(keys)
@@ -109,12 +112,31 @@ def test_loads_that_share_a_date_keep_each_other(spark, sf001):
     assert want.keys() == got.keys() and ties <= len(want) // 100
 
 
+def test_redelivered_rows_are_removed_from_features_and_candles(spark, sf001):
+    rows = J.load_features(spark, sf001)
+    path, root = _fresh(spark, "redelivered"), _fresh(spark, "redelivered-candles")
+    # Load b delivers only what load a has already; load c adds rows and repeats some.
+    for load, part in (("a", rows.where("sequence_num % 3 > 0")), ("b", rows.where("sequence_num % 3 = 1")), ("c", rows.where("sequence_num % 3 < 2"))):
+        TB.write_feature_table(part, path, load)
+        TB.write_candle_tables(C.partials_all_widths(part), root, f"candles-{load}")
+    want = rows.where("sequence_num is not null").distinct()
+    volumes = lambda candles: {(r.width, r.symbol, r.ts): r.volume for r in candles.collect()}
+    for _ in range(2):
+        TB.remove_redelivered(spark, path, root)
+        back = TB.read_feature_table(spark, path)
+        assert back.count() == want.count() < rows.count()
+        assert back.exceptAll(want).count() == 0
+        assert volumes(TB.read_candle_tables(spark, root)) == pytest.approx(volumes(C.candles_all_widths(want)))
+
+
 def test_empty_tables_can_be_read(spark, sf001):
     none = J.load_features(spark, sf001).where("false")
     path, root = _fresh(spark, "empty"), _fresh(spark, "empty-candles")
     TB.write_feature_table(none, path)
     TB.write_candle_tables(C.partials_all_widths(none), root)
     assert TB.read_feature_table(spark, path).count() == 0 == TB.read_candle_tables(spark, root).count()
+    TB.remove_redelivered(spark, path, root)
+    assert TB.read_feature_table(spark, path).count() == 0 == TB.read_candle_tables(spark, root).count()
 
 
 def test_times_do_not_depend_on_the_session_zone(spark, sf001):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.timestamps import utc_date
-from tickline.operators.candles import finish, merge_candles
+from tickline.operators.candles import finish, merge_candles, partials_all_widths
 from tickline.schemas import ARCHIVE_PARTITIONS, CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS, MEASURES
 
 FEATURE_TABLE_SCHEMA = (
@@ -29,6 +29,8 @@ CANDLE_TABLE_SCHEMA = (
     "symbol string, ts timestamp, open double, high double, low double, close double, volume double, "
     "open_key decimal(38,0), close_key decimal(38,0), width string, date date, batch string"
 )
+FEATURE_ORDER = ["symbol", "exchange_ts_ns", "sequence_num"]
+CANDLE_FOLDERS, CANDLE_ORDER = ["width", "date"], ["symbol", "ts"]
 ARCHIVE_SCHEMA = "ingest_time timestamp, payload string, exchange string, year int, month int, day int, hour int"
 
 
@@ -72,9 +74,13 @@ def write_load(rows: DataFrame, path: str, load: str, keys: list[str], sort: lis
     task sorts its own rows: there is no shuffle, and as rows arrive in time
     order a task touches few partitions.
     """
+    _write_folders(rows.withColumn("batch", F.lit(load)), path, keys, sort, max_records_per_file)
+
+
+def _write_folders(rows: DataFrame, path: str, keys: list[str], sort: list[str], max_records_per_file: int) -> None:
+    """Write ``rows`` to the folders that ``keys`` and ``batch`` name, replacing what those folders held."""
     (
-        rows.withColumn("batch", F.lit(load))
-        .sortWithinPartitions(*keys, *sort)
+        rows.sortWithinPartitions(*keys, "batch", *sort)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -83,6 +89,24 @@ def write_load(rows: DataFrame, path: str, load: str, keys: list[str], sort: lis
     )
 
 
+def rewrite_table(rows: DataFrame, path: str, schema: str, keys: list[str], sort: list[str], max_records_per_file: int = 5_000_000) -> None:
+    """Make ``rows``, which name their load in ``batch``, all that the table at ``path`` holds.
+
+    They are first written beside the table, as they may be read from it. Spark
+    replaces only folders that get rows, so a folder with none left gets one
+    row without values, which the readers skip. Loads that arrive meanwhile
+    have folders of their own and stay.
+    """
+    spark, folders = rows.sparkSession, [*keys, "batch"]
+    held = _read(spark, path, schema).select(*folders).distinct()
+    beside = run_folder(spark, "rewritten")
+    rows.write.parquet(beside)
+    rows = spark.read.schema(rows.schema).parquet(beside)
+    emptied = held.join(rows.select(*folders).distinct(), folders, "left_anti")
+    whole = rows.unionByName(emptied, allowMissingColumns=True).repartitionByRange(*folders, *sort)
+    _write_folders(whole, path, keys, sort, max_records_per_file)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table with a given schema, so that one without any rows can be read too."""
     return spark.read.schema(schema).parquet(path)
@@ -90,7 +114,12 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_feature_table(rows: DataFrame, path: str, load: str = "full") -> None:
     """Add a load's feature rows, partitioned by date, each file sorted by symbol and exchange time."""
-    write_load(rows.select(*FEATURE_TABLE_COLUMNS), path, load, ["date"], ["symbol", "exchange_ts_ns", "sequence_num"])
+    write_load(rows.select(*FEATURE_TABLE_COLUMNS), path, load, ["date"], FEATURE_ORDER)
+
+
+def _feature_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table with the load of each row; every loaded row has a time."""
+    return _read(spark, path, FEATURE_TABLE_SCHEMA).where(F.col("exchange_ts_ns").isNotNull())
 
 
 def _utc(time: dt.datetime) -> dt.datetime:
@@ -109,7 +138,7 @@ def read_feature_table(
     The date bounds are added explicitly: a filter on the timestamp alone
     would not prune the date partitions.
     """
-    df = _read(spark, path, FEATURE_TABLE_SCHEMA)
+    df = _feature_rows(spark, path)
     if start is not None:
         start = _utc(start)
         df = df.where((F.col("date") >= F.lit(start.astimezone(dt.timezone.utc).date())) & (F.col("exchange_ts") >= F.lit(start)))
@@ -130,19 +159,32 @@ def write_candle_tables(partials: DataFrame, root: str, load: str = "full") -> N
     they are read.  Each table is partitioned by date and sorted by symbol and ts.
     """
     dated = partials.select("width", *CANDLE_COLUMNS, "open_key", "close_key", utc_date(F.col("ts")).alias("date"))
-    order = ["width", "date", "symbol", "ts"]
-    write_load(dated.repartitionByRange(*order), root, load, order[:2], order[2:])
+    order = CANDLE_FOLDERS + CANDLE_ORDER
+    write_load(dated.repartitionByRange(*order), root, load, CANDLE_FOLDERS, CANDLE_ORDER)
 
 
 def read_candle_tables(spark: SparkSession, root: str, widths: list[str] | None = None) -> DataFrame:
     """The candle tables under ``root``: one row per width, symbol and bucket over all loads, with ``date``."""
-    df = _read(spark, root, CANDLE_TABLE_SCHEMA)
+    df = _read(spark, root, CANDLE_TABLE_SCHEMA).where(F.col("ts").isNotNull())
     if widths is not None:
         df = df.where(F.col("width").isin(widths))
     by = ["width", "date"]
     return finish(merge_candles(df, by=by), by=by).select("width", *CANDLE_COLUMNS, "date")
 
 
+def remove_redelivered(spark: SparkSession, features: str, candles: str) -> None:
+    """Keep one of the feature-table rows that are equal in every column, and rebuild the candle tables from the rest.
+
+    Topics deliver at least once, so copies may lie in different loads; the
+    one in the first load by name stays. Stop loads of either table while this
+    runs: the rebuilt candles are those of the rows that the feature table had.
+    """
+    once = _feature_rows(spark, features).groupBy(*FEATURE_TABLE_COLUMNS).agg(F.min("batch").alias("batch"))
+    rewrite_table(once, features, FEATURE_TABLE_SCHEMA, ["date"], FEATURE_ORDER)
+    partials = partials_all_widths(_feature_rows(spark, features), by=["batch"])
+    rewrite_table(partials.withColumn("date", utc_date(F.col("ts"))), candles, CANDLE_TABLE_SCHEMA, CANDLE_FOLDERS, CANDLE_ORDER)
+
+
 def write_archive(records: DataFrame, path: str, load: str = "full", max_records_per_file: int = 500) -> None:
     """Add a load's archive records under exchange/year/month/day/hour directories.
 
