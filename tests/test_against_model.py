@@ -132,19 +132,68 @@ def test_feature_load_rejects_partition_the_topic(spark, folder):
     assert Counter(r["reason"] for r in rejects.collect()) == want
 
 
-@pytest.mark.parametrize("width,seconds", [("1s", 1), ("1m", 60), ("5m", 300), ("15m", 900)])
-def test_candles(spark, folder, width, seconds):
-    job = {"1s": J.candles_1s, "1m": J.candles_1m, "5m": J.candles_5m, "15m": J.candles_15m}[width]
-    got = {(r["symbol"], r["ts"]): r for r in job(spark, folder).collect()}
-    want = M.candles(_loaded_model(folder), seconds)
-    assert len(got) == len(want)
-    for (sym, ts), r in got.items():
-        micros = int(ts.timestamp()) * 10**6 + ts.microsecond
-        _, hi, lo, _, vol, opens, closes = want[(sym, micros)]
+def _micros(ts):
+    return int(ts.timestamp()) * 10**6 + ts.microsecond
+
+
+def _check_candles(got, rows, seconds):
+    """Candles of one width against those of the model over the same rows."""
+    got, want = {(r["symbol"], _micros(r["ts"])): r for r in got}, M.candles(rows, seconds)
+    assert got.keys() == want.keys()
+    for bucket, r in got.items():
+        _, hi, lo, _, vol, opens, closes = want[bucket]
         assert r["high"] == hi and r["low"] == lo
         assert r["open"] in opens and r["close"] in closes
         assert math.isclose(r["volume"], vol, rel_tol=1e-12, abs_tol=1e-12)
-        assert r["low"] <= min(r["open"], r["close"]) and max(r["open"], r["close"]) <= r["high"]
+
+
+WIDTHS = {"1s": 1, "1m": 60, "5m": 300, "15m": 900}
+
+
+@pytest.mark.parametrize("width", WIDTHS)
+def test_candles(spark, folder, width):
+    job = {"1s": J.candles_1s, "1m": J.candles_1m, "5m": J.candles_5m, "15m": J.candles_15m}[width]
+    _check_candles(job(spark, folder).collect(), _loaded_model(folder), WIDTHS[width])
+
+
+def _loaded_frames(path, column):
+    """Feature-table rows of every usable ticker in a file of raw frames."""
+    features = (M.features(t) for r in _rows(path) for t in M.flatten(None, r[column]))
+    loaded = (M.load(f) for f in features if f is not None)
+    return [r for r in loaded if r is not None]
+
+
+TABLE_VALUES = ["symbol", "sequence_num", "price", "bid", "ask", "bid_qty", "ask_qty", "mid", "spread", "spread_bps", "imbalance", "exchange_ts_ns"]
+
+
+def test_raw_frames_to_feature_table_and_candles(spark, folder):
+    want = _loaded_frames(f"{folder}/raw_frames.parquet", "value")
+    table = J.raw_to_feature_table(spark, folder).collect()
+    assert Counter(_norm(r, TABLE_VALUES) for r in table) == Counter(_norm(r, TABLE_VALUES) for r in want)
+    _check_candles(J.raw_to_candles_1m(spark, folder).collect(), want, 60)
+
+
+def test_archive_backfill(spark, folder):
+    want = _loaded_frames(f"{folder}/legacy_archive.parquet", "payload")
+    rows = J.archive_backfill_features(spark, folder).collect()
+    assert Counter(_norm(r, TABLE_VALUES) for r in rows) == Counter(_norm(r, TABLE_VALUES) for r in want)
+    candles = J.archive_backfill_candles(spark, folder).collect()
+    for width, seconds in WIDTHS.items():
+        _check_candles([r for r in candles if r["width"] == width], want, seconds)
+
+
+def test_partial_candles_carry_the_keys_of_their_first_and_last_rows(spark, folder):
+    keys = {}
+    for r in _rows(f"{folder}/feature_messages.parquet"):
+        decoded = M.decode(r["value"])
+        row = decoded and M.load(decoded)
+        if row:
+            hour = r["broker_ts"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            for width, seconds in WIDTHS.items():
+                start = row["exchange_ts_ns"] // (seconds * 10**9) * seconds * 10**6
+                keys.setdefault((hour, width, row["symbol"], start), []).append(row["exchange_ts_ns"] * 10**19 + row["sequence_num"])
+    got = J.partial_candles(spark, folder).collect()
+    assert {(r.batch, r.width, r.symbol, _micros(r.ts)): (int(r.open_key), int(r.close_key)) for r in got} == {k: (min(v), max(v)) for k, v in keys.items()}
 
 
 def test_candles_keep_nulls(spark, folder):

@@ -116,16 +116,6 @@ def test_subscribed_candles_are_a_subset(spark, folder):
     assert sub == {k: v for k, v in full.items() if k[0] in products}
 
 
-def test_archive_backfill_flattens_payloads(spark, folder):
-    n = 0
-    for r in pq.read_table(f"{folder}/legacy_archive.parquet").to_pylist():
-        for t in M.flatten(None, r["payload"]):
-            f = M.features(t)
-            if f is not None and M.time_rule(f["exchange_ts"]) is not None:
-                n += 1
-    assert J.archive_backfill_features(spark, folder).count() == n
-
-
 def test_live_ticks_against_model(spark, folder):
     rows = pq.read_table(f"{folder}/enriched_ticks.parquet").to_pylist()
     want = {}

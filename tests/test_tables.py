@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,11 +66,11 @@ def test_archive_layout(spark, sf001):
 
 
 def test_relayout_moves_collector_time_to_utc(spark, sf001):
-    legacy = TB.read_table(spark, sf001, "legacy_archive")
-    first = legacy.orderBy("ingest_time").first()
-    moved = J.relayout_records(legacy).orderBy("ingest_time").first()
-    assert moved.ingest_time.replace(tzinfo=None) - first.ingest_time == dt.timedelta(hours=5)
-    assert moved.hour == moved.ingest_time.hour
+    want = Counter()
+    for r in pq.read_table(os.path.join(sf001, "legacy_archive.parquet")).to_pylist():
+        utc = r["ingest_time"] + dt.timedelta(hours=5)
+        want[utc, r["exchange"], r["payload"], utc.year, utc.month, utc.day, utc.hour] += 1
+    assert Counter(map(tuple, J.archive_relayout(spark, sf001).collect())) == want
 
 
 def test_candle_tables_one_row_per_bucket(spark, sf001):
