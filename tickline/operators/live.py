@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.json_values import decimal_from_text, decimal_rule, is_json_string, json_text, quote_numbers, trim_ws
 from tickline.operators import frames as FR
-from tickline.operators.frames import parse_json, ticker_objects
+from tickline.operators.frames import parse_json
 from tickline.operators.staging import pin
 from tickline.schemas import ENRICHED_EXTRA, TICKER_DECIMALS, TICKER_FIELDS
 

@@ -87,3 +87,15 @@ def imbalance_signal(rows: DataFrame, seconds: int = 60) -> DataFrame:
     outcomes = outcomes.select("symbol", "imbalance", ((F.col("later") / F.col("mid") - 1) * 10000).alias("outcome"))
     varies = (F.min("imbalance") < F.max("imbalance")) & (F.min("outcome") < F.max("outcome"))
     return outcomes.groupBy("symbol").agg(F.count("*").alias("quotes"), F.when(varies, F.corr("imbalance", "outcome")).alias("correlation"))
+
+
+def arrival_delays(rows: DataFrame, arrived: str = "broker_ts") -> DataFrame:
+    """Rows by the seconds from exchange to arrival, in steps that double from one second, and the share of all
+    rows that had arrived by then. It tells how long to wait before a candle counts as closed."""
+    delay = F.ceil((F.unix_micros(arrived) - F.unix_micros("exchange_ts")) / 1_000_000)
+    doublings = F.when(delay > 1, F.length(F.bin(delay - 1))).otherwise(0)
+    steps = rows.groupBy(doublings.alias("doublings")).agg(F.count("*").alias("rows"))
+    # At most 64 steps are left to add up.
+    so_far = F.sum("rows").over(Window.orderBy("doublings"))
+    total = F.sum("rows").over(Window.partitionBy())
+    return steps.select(F.pow(F.lit(2), "doublings").cast("long").alias("within_seconds"), "rows", (so_far / total).alias("share_arrived"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -358,3 +357,9 @@ def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def imbalance_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Whether size imbalance foretells the mid price's move over the next minute, per product."""
     return RP.imbalance_signal(_loaded(spark, folder))
+
+
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late feature messages arrive, to choose how long closed candles wait for them."""
+    decoded = FT.decode_feature_messages(_messages(spark, folder), keep=["broker_ts"])
+    return RP.arrival_delays(FT.load_features(decoded, keep=["broker_ts"]))
