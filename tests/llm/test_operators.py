@@ -120,6 +120,26 @@ def test_personal_data(spark):
     assert masked[1].text == "Nothing here." and masked[2].text is None
 
 
+def test_unmarked_numbers_are_found_in_mid_sentence_and_side_by_side(spark):
+    # Invented numbers and addresses.
+    cases = {
+        "call 555-010-0199 today": ["555-010-0199"],
+        "Call (555) 010-0199. Then wait": ["(555) 010-0199"],
+        "at 555-010-0199 2nd floor": ["555-010-0199"],
+        "555-010-0199 555-010-0142 555-010-0143 now": ["555-010-0199", "555-010-0142", "555-010-0143"],
+        "555 010 0199 555 010 0142 now": ["555 010 0199", "555 010 0142"],
+        "cards 4111 1111 1111 1111 4000 0000 0000 0002 here": ["4111 1111 1111 1111", "4000 0000 0000 0002"],
+        "hosts 10.0.0.1 1.2.3.4 up": ["10.0.0.1", "1.2.3.4"],
+        "mail name[at]host or [me@host today": ["name[at]host", "[me@host"],
+    }
+    found = by_id(personal_data._candidates(spark.createDataFrame(rows(cases), SCHEMA)))
+    for i, (text, want) in enumerate(cases.items()):
+        assert [text[c.start : c.end] for name in personal_data.CANDIDATE_PATTERNS for c in found[i][name] or []] == want
+    marked = [f"call +1 (555) 010-0{i} today" for i in range(100, 160)]
+    masked = by_id(personal_data.mask_personal_data(spark.createDataFrame(rows([*marked, "call 1 (555) 010-0199 today"]), SCHEMA)))
+    assert masked[60].text == "call <phone> today"
+
+
 def test_repeated_passages(odd_documents):
     got, first, cut = by_id(repeated_passages.kept_words(odd_documents)), {}, by_id(repeated_passages.without_repeats(odd_documents))
     words = [WORD.findall(t or "") for t in ODD_TEXTS]

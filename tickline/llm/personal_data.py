@@ -36,10 +36,22 @@ BASE_PATTERNS = {
 #: A quick search that every match of a pattern contains; most texts are passed over by it.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]", "number": "[0-9]", "address": r"@|\(at\)|\[at\]"}
 
-#: Loose candidates: a number of 8 to 24 characters with separators, and anything around an at sign.
+_GAP = "[ ().-]{0,4}"
+#: Another number of 7 characters or more stands beside this one.
+_NEXT = rf"(?=[ .-]{{1,3}}[(]?[0-9](?=[0-9 ().-]{{5,21}}[0-9])(?:{_GAP}[0-9]){{3}})"
+#: What a number can be, the clearest form first: unspaced, or spaced like a card, before a gap and another
+#: number; the first 10 digits or more of a run too long for one number; or all of a run of up to 23 digits.
+_NUMBERS = (
+    rf"(?=[0-9().-]{{6,22}}[0-9])[0-9](?:[().-]{{0,3}}[0-9]){{3,18}}+{_NEXT}",
+    rf"[0-9]{{4}} (?:[0-9]{{4}} [0-9]{{4}} [0-9]{{4}}|[0-9]{{6}} [0-9]{{5}}){_NEXT}",
+    rf"(?=(?:[0-9]{_GAP}){{20}})[0-9](?:{_GAP}[0-9]){{9,18}}?{_NEXT}",
+    rf"(?=[0-9 ().-]{{6,22}}[0-9])[0-9](?:{_GAP}[0-9]){{3,22}}",
+)
+#: Loose candidates: a number of 7 characters or more that ends in a digit, and anything around an at sign.
+#: A number starts its run or follows the number before.
 CANDIDATE_PATTERNS = {
-    "number": r"(?<![\p{L}0-9.(+-])(?<![0-9] )\+?[(]?[0-9][0-9 ().-]{6,22}+(?![0-9\p{L}])",
-    "address": r"(?<![^\s,;:<>(|])[^\s@,;:<>(|]++ ?(?:@|\(at\)|\[at\]) ?[^\s@,;:<>)|]++",
+    "number": rf"(?<![\p{{L}}0-9.(+-])(?:(?<![0-9] )|(?<=\G ))\+?[(]?(?:{'|'.join(_NUMBERS)})(?![0-9\p{{L}}])",
+    "address": r"(?<![^\s,;:<>(|])(?:[^\s@,;:<>(|\[]++|\[(?!at\]))++ ?(?:@|\(at\)|\[at\]) ?[^\s@,;:<>)|]++",
 }
 PROPOSED_AS = {"number": ("phone", "card", "ip"), "address": ("email",)}
 
@@ -135,7 +147,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
         found = F.filter(_spans(F.col(f"{kind}_parts")), lambda s: _confirmed(kind, s["text"]))
         spans[kind] = F.transform(found, lambda s: F.struct(s["start"], s["end"]))
     for name in CANDIDATE_PATTERNS:
-        described = lambda s: F.struct(s["start"], (s["start"] + F.length(F.rtrim(s["text"]))).alias("end"), F.struct(*(v.alias(k) for k, v in _format(s["text"], s).items())).alias("features"))
+        described = lambda s: F.struct(s["start"], s["end"], F.struct(*(v.alias(k) for k, v in _format(s["text"], s).items())).alias("features"))
         spans[name] = F.transform(_spans(F.col(f"{name}_parts")), described)
     none = F.array().cast("array<struct<start:int,end:int>>")
     return pin(df.select("doc_id", *(F.coalesce(c, none).alias(n) if n in KINDS else c.alias(n) for n, c in spans.items())), list(spans))
