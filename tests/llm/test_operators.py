@@ -185,6 +185,28 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {i: (len(sets[i]), find(i)) for i in range(len(texts))} == {i: (r.n_shingles, r.component_id) for i, r in got.items()}
 
 
+def test_blocks_stay_bounded_in_a_family_of_unlike_texts(spark, monkeypatch):
+    linker = near_duplicates._block_linker
+
+    def bounded_linker(shingle_words):
+        link = linker(shingle_words)
+
+        def checked(rows):
+            assert rows["member"].nunique() < 150, "a block grows with its family"
+            return link(rows)
+
+        return checked
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 32)
+    monkeypatch.setattr(near_duplicates, "_block_linker", bounded_linker)
+    # Pages with one template are about half alike; each of the last 20 is a near copy of one before.
+    template = " ".join(f"t{i}" for i in range(60))
+    pages = [f"{template} " + " ".join(f"p{i}x{k}" for k in range(28)) for i in range(380)]
+    pages += [f"{p} more" for p in pages[:20]]
+    got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows(pages), SCHEMA)))
+    assert {i: r.component_id for i, r in got.items()} == {i: i - 380 if i >= 380 else i for i in range(400)}
+
+
 def test_sketch_estimates_similarity():
     draw = np.random.default_rng(2)
     for n in (1, 3, 50, 4000):

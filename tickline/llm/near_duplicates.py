@@ -8,9 +8,10 @@ band become candidates.
 
 Equal shingle sets are one class and compared once. Candidates that hang together form a family, whose
 sets meet in blocks of bounded size and are compared there by a matrix product. All blocks of a large
-family also hold its first members, which ties them together; what is still apart from the family's main
-group is then compared with every block. So all links of a class that could change its group are checked
-on full sets, and no block grows with the family.
+family also hold its first members, which ties them together. What is still apart from the family's main
+group then visits the other blocks that hold a member with one of its bands, a bounded number of visitors
+at a time. So all candidates that could change a group are checked on full sets, and no block grows with
+the family.
 """
 
 from __future__ import annotations
@@ -159,8 +160,9 @@ def _block_linker(shingle_words: int):
     return link
 
 
-def _family_links(members: DataFrame, shingle_words: int) -> DataFrame:
-    """Verified links within families, from rows (member, family, n_members, rank, text)."""
+def _family_links(members: DataFrame, banded: DataFrame, shingle_words: int) -> DataFrame:
+    """Verified links within families, from rows (member, family, n_members, rank, text) and the members'
+    shared bands (doc_id, hash)."""
     link = _block_linker(shingle_words)
     blocks = F.ceil(F.col("n_members") / BLOCK_MEMBERS).cast("int")
     own = F.array(F.pmod(F.xxhash64("member"), blocks).cast("int"))
@@ -172,12 +174,25 @@ def _family_links(members: DataFrame, shingle_words: int) -> DataFrame:
     if large.limit(1).count() == 0:
         return links
     groups = connected(links)
-    grouped = large.join(groups, F.col("member") == F.col("node"), "left").select(*large.columns, F.coalesce("root", "member").alias("root"))
+    grouped = large.select("member", "family", own[0].alias("block")).join(groups, F.col("member") == F.col("node"), "left")
+    grouped = staged(grouped.select("member", "family", "block", F.coalesce("root", "member").alias("root")), "grouped")
     sizes = grouped.groupBy("family", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    apart = grouped.join(main, "family").where("root <> main").select("family", "member", "text", "n_members", F.explode(everywhere).alias("block"))
-    again = large.select("family", "member", "text", own[0].alias("block")).unionAll(apart.select("family", "member", "text", "block"))
-    return links.unionAll(again.groupBy("family", "block").applyInPandas(link, "a long, b long"))
+    apart = grouped.join(main, "family").where("root <> main").select("member", "family", F.col("block").alias("home"))
+    visits = staged(_visits(grouped, apart, banded), "visits")
+    parts = visits.groupBy("family", "block").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("parts"))
+    # Salted, as the plain hash has already chosen the blocks.
+    guests = visits.join(parts, ["family", "block"]).select("member", "family", "block", F.pmod(F.xxhash64("member", F.lit(1)), "parts").cast("int").alias("part"))
+    hosts = grouped.join(parts, ["family", "block"]).select("member", "family", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    again = guests.unionAll(hosts).join(large.select("member", "text").hint("merge"), "member")
+    return links.unionAll(again.groupBy("family", "block", "part").applyInPandas(link, "a long, b long"))
+
+
+def _visits(grouped: DataFrame, apart: DataFrame, banded: DataFrame) -> DataFrame:
+    """For each member apart, the blocks other than its own in which some member shares a band with it."""
+    bands_apart = banded.join(apart, F.col("doc_id") == F.col("member")).select("hash", "member", "family", "home")
+    holders = banded.join(grouped, F.col("doc_id") == F.col("member")).groupBy("hash").agg(F.collect_set("block").alias("blocks"))
+    return bands_apart.join(holders, "hash").select("member", "family", "home", F.explode("blocks").alias("block")).where("block <> home").select("member", "family", "block").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -201,7 +216,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     # Texts are always dealt by doc_id: a broadcast of the members would grow with the corpus.
     with_text = members.join(known.hint("merge"), F.col("member") == F.col("doc_id")).select(*members.columns, "text")
 
-    groups = connected(_family_links(staged(with_text, "members"), shingle_words))
+    groups = connected(_family_links(staged(with_text, "members"), found, shingle_words))
     roots = classes.select(*same, "member").join(groups, F.col("member") == F.col("node"), "left").select(*same, F.coalesce("root", "member").alias("component"))
     component = F.coalesce("component", "doc_id").alias("component_id")
     return sketches.select("doc_id", *same).join(roots, same, "left").select("doc_id", "n_shingles", component)
