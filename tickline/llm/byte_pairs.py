@@ -38,7 +38,7 @@ def split_words(text: str) -> list[str]:
     return _WORD.findall(text) if any(c in text for c in _NOT_SPACE) else text.split()
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if printable, else the next one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = iter(range(0x100, 0x200))
@@ -58,7 +58,7 @@ class BytePairCodec(dict):
         self.tokens = {i: t for t, i in (vocabulary | self.special).items()}
         self._special_text = re.compile("|".join(f"({re.escape(t)})" for t in self.special)) if self.special else None
         self._pieces = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
-        letters = _byte_letters()
+        letters = byte_letters()
         self._symbols = [vocabulary[c] for c in letters]
         self._last_symbols = [vocabulary[c + end] for c in letters]
         self._merges = {}
