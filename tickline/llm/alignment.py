@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickline.llm.byte_pairs import byte_letters
 from tickline.llm.corpus import kept, read_documents, staged, texts
-from tickline.llm.text_units import balanced_blocks, sums_by_row, text_units
+from tickline.llm.text_units import balanced_blocks, spans, sums_by_row, text_units
 from tickline.llm.token_counts import byte_vocabulary
 
 #: Units whose alignment a worker keeps; beyond it, it starts anew.
@@ -35,12 +35,6 @@ REMEMBERED_UNITS = 700_000
 UNITS_AT_ONCE = 10_000
 
 
-def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The places starts[i], starts[i] + 1, ... of every i, counts[i] of them each."""
-    before = np.cumsum(counts) - counts
-    return np.arange(int(counts.sum())) + np.repeat(starts - before, counts)
-
-
 class Aligner:
     """Aligns units and keeps them by number: their groups as text, token counts and linked pairs."""
 

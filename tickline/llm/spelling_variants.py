@@ -12,17 +12,22 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.corpus import kept, staged, texts
+from tickline.llm.text_units import spans
 
 MIN_LETTERS, MIN_COUNT = 6, 5
 #: A word's form must be this many times as frequent as the word.
 FORM_RATIO = 5
 TERMINATOR = " "
+WHOLE, SHORTENS, REPEATS = 0, 1, 2
 
 RESULT = ["word", "n", "n_near", "form", "form_n", "root"]
 
@@ -44,34 +49,48 @@ def frequent_words(documents: DataFrame, min_letters: int = MIN_LETTERS, min_cou
     return counts.where(F.col("n") >= min_count)
 
 
+def rotations(words: DataFrame) -> DataFrame:
+    """All rotations of the words (word, n), with a kind: WHOLE for the terminator-marked word's own, and for each
+    letter the rotation that starts behind it, without it: SHORTENS, or REPEATS if the letter before is the same,
+    as leaving out either gives one shorter word."""
+    word, size, i = F.col("word"), F.length("word"), F.col("i")
+    at = words.select("word", "n", F.explode(F.sequence(F.lit(0), size)).alias("i"))
+    start, letter = F.substring(word, F.lit(1), i), F.substring(word, i + 1, F.lit(1))
+    whole = F.struct(F.concat(F.substring(word, i + 1, size), F.lit(TERMINATOR), start).alias("rotation"), F.lit(WHOLE).alias("kind"))
+    kind = F.when((i > 0) & (letter == F.substring(word, i, F.lit(1))), REPEATS).otherwise(SHORTENS)
+    skipping = F.struct(F.concat(F.substring(word, i + 2, size), F.lit(TERMINATOR), start).alias("rotation"), F.when(i < size, kind).alias("kind"))
+    return at.select("word", "n", F.inline(F.array(whole, skipping))).where(F.col("kind").isNotNull())
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbours (word, near, near_n) from sorted rotations, group by group of equal ones."""
+    waiting = None
+    for batch in chain(batches, [None]):
+        # A batch may end within a group, so its last group waits for the next batch.
+        rows = pa.concat_batches([b for b in (waiting, batch) if b is not None]) if waiting or batch else None
+        if rows is None or not rows.num_rows:
+            continue
+        new = np.append(True, np.asarray(pc.not_equal(rows["rotation"][1:], rows["rotation"][:-1]).cast(pa.int8())).astype(bool))
+        starts = np.append(np.flatnonzero(new), rows.num_rows)
+        if batch is not None:
+            waiting, starts = rows.slice(starts[-2]), starts[:-1]
+        sizes = np.diff(starts)
+        starts, sizes = starts[:-1][sizes > 1], sizes[sizes > 1]
+        one, each = spans(starts, sizes), np.repeat(sizes, sizes)
+        other, one = spans(np.repeat(starts, sizes), each), np.repeat(one, each)
+        kind = np.asarray(rows["kind"])
+        replaced = (kind[one] != WHOLE) & (kind[other] != WHOLE) & (one != other)
+        resized = np.minimum(kind[one], kind[other]) + np.maximum(kind[one], kind[other]) * 4 == WHOLE + SHORTENS * 4
+        one, other = one[replaced | resized], other[replaced | resized]
+        yield pa.RecordBatch.from_arrays([rows["word"].take(pa.array(one)), rows["word"].take(pa.array(other)), rows["n"].take(pa.array(other))], ["word", "near", "near_n"])
+
+
 def neighbours(words: DataFrame) -> DataFrame:
     """For each of the distinct words (word, n) that has any: n_near, how many neighbours it has, and
     best, the most frequent of them (ties: the first by code points) with its count."""
-    word, size = F.col("word"), F.length("word")
-
-    def rotated(start, upto):
-        """The letters from start on, the terminator, and the first upto letters."""
-        return F.concat(F.substring(word, start, size), F.lit(TERMINATOR), F.substring(word, F.lit(1), upto))
-
-    def skipping(i):
-        letter = F.substring(word, i, F.lit(1))
-        # Leaving out any of several equal letters in a row gives the same shorter word; the first counts.
-        shortens = (i == 1) | (letter != F.substring(word, i - 1, F.lit(1)))
-        return F.struct(rotated(i + 1, i - 1).alias("prefix"), letter.alias("skipped"), shortens.alias("shortens"))
-
-    def whole(i):
-        return F.struct(rotated(i + 1, i).alias("prefix"), F.lit("").alias("skipped"), F.lit(True).alias("shortens"))
-
-    rotations = F.concat(F.transform(F.sequence(F.lit(1), size), skipping), F.transform(F.sequence(F.lit(0), size), whole))
-    entries = words.select("word", "n", F.inline(rotations))
-    group = F.collect_list(F.struct("word", "n", "skipped", "shortens")).over(Window.partitionBy("prefix"))
-    found = entries.select("word", "skipped", "shortens", group.alias("group")).where(F.size("group") > 1)
-    replaces = lambda o: (F.col("skipped") != "") & (o["skipped"] != "") & (o["word"] != F.col("word"))
-    resizes = lambda o: ((F.col("skipped") == "") != (o["skipped"] == "")) & F.col("shortens") & o["shortens"]
-    near = F.filter("group", lambda o: replaces(o) | resizes(o))
-    ranked = F.array_min(F.transform(near, lambda o: F.struct((-o["n"]).alias("minus_n"), o["word"].alias("word"))))
-    best = found.select("word", F.size(near).alias("near"), ranked.alias("best")).where("near > 0")
-    return best.groupBy("word").agg(F.sum("near").alias("n_near"), F.min("best").alias("best"))
+    ordered = rotations(words).repartition("rotation").sortWithinPartitions("rotation")
+    found = ordered.mapInArrow(_scan, "word string, near string, near_n long")
+    return found.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("minus_n"), F.col("near").alias("word"))).alias("best"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
