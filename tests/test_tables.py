@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickline.operators import candles as C
 from tickline.operators import frames as FR
 from tickline.plans import jobs as J
+from tickline.sources import loads
 from tickline.sources import tables as TB
 
 
@@ -154,3 +155,59 @@ def test_times_do_not_depend_on_the_session_zone(spark, sf001):
     finally:
         J.TB.use_utc = keep
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _candles(spark, root):
+    return {(r.width, r.symbol, r.ts): (r.high, r.low, round(r.volume, 6)) for r in TB.read_candle_tables(spark, root).collect()}
+
+
+@pytest.fixture
+def loaded(spark, tiny):
+    """A feature table and its candle tables, filled in four loads of messages in turn."""
+    features, candles = _fresh(spark, "features"), _fresh(spark, "candles")
+    rows = J.load_features(spark, tiny).withColumn("part", F.pmod(F.xxhash64("symbol", "exchange_ts_ns"), F.lit(4)))
+    for part in range(4):
+        TB.write_feature_table(rows.where(F.col("part") == part), features, load=str(part))
+        TB.write_candle_tables(C.partials_all_widths(rows.where(F.col("part") == part)), candles, load=str(part))
+    return features, candles
+
+
+def test_compaction_keeps_every_candle_in_one_load(spark, tiny, loaded, monkeypatch):
+    _, root = loaded
+    want, before = _candles(spark, root), dt.date(2025, 11, 5)
+    written = loads.write_folders
+
+    def broken_off(*args):
+        written(*args)
+        raise RuntimeError("broken off before the merged load takes over")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(loads, "write_folders", broken_off)
+        TB.compact_candles(spark, root, before)
+    assert _candles(spark, root) == want
+    for _ in range(2):
+        TB.compact_candles(spark, root, before)
+        assert _candles(spark, root) == want
+    folders = Counter(f.rsplit("/", 1)[0] for f in TB.load_folders(spark, root, TB.CANDLE_TABLE_SCHEMA))
+    assert all((n == 1) == (f[-10:] < "2025-11-05") for f, n in folders.items()) and max(folders.values()) == 4
+    # A late load for a merged date counts, and the next compaction takes it in.
+    late = J.load_features(spark, tiny).where(F.col("date") == F.lit(dt.date(2025, 11, 3)))
+    TB.write_candle_tables(C.partials_all_widths(late), root, load="late")
+    doubled = _candles(spark, root)
+    assert doubled.keys() == want.keys() and sum(v[2] for v in doubled.values()) > sum(v[2] for v in want.values())
+    TB.compact_candles(spark, root, before)
+    assert _candles(spark, root) == doubled
+
+
+def test_replaced_period(spark, tiny, loaded):
+    features, candles = loaded
+    start, end = dt.datetime(2025, 11, 4, 6, 7, 30), dt.datetime(2025, 11, 4, 18)
+    inside = (F.col("exchange_ts") >= F.lit(start)) & (F.col("exchange_ts") < F.lit(end))
+    columns = J.load_features(spark, tiny).columns
+    bag = lambda df: Counter(map(tuple, df.select(columns).collect()))
+    new = J.archive_backfill_features(spark, tiny)
+    want = J.load_features(spark, tiny).where(~inside).unionByName(new.where(inside))
+    for _ in range(2):
+        TB.replace_period(new, features, candles, start, end)
+        assert bag(TB.read_feature_table(spark, features)) == bag(want)
+        assert _candles(spark, candles) == {(r.width, r.symbol, r.ts): (r.high, r.low, round(r.volume, 6)) for r in C.candles_all_widths(want).collect()}

@@ -7,11 +7,15 @@ third of all quotes is still spread over many tasks.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.json_values import decimal_from_text
-from tickline.functions.timestamps import utc_hour
+from tickline.functions.timestamps import utc_date, utc_hour
 from tickline.operators.candles import bucket_start
 from tickline.operators.frames import frame_sequence, typed_tickers
 from tickline.operators.staging import pin
@@ -99,3 +103,68 @@ def arrival_delays(rows: DataFrame, arrived: str = "broker_ts") -> DataFrame:
     so_far = F.sum("rows").over(Window.orderBy("doublings"))
     total = F.sum("rows").over(Window.partitionBy())
     return steps.select(F.pow(F.lit(2), "doublings").cast("long").alias("within_seconds"), "rows", (so_far / total).alias("share_arrived"))
+
+
+#: Size of a quantile sketch; its quantiles are off by some 0.3% of the rows.
+SKETCH_SIZE = 1000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def spread_sketches(rows: DataFrame) -> DataFrame:
+    """Summaries of the spread in bps per symbol and date of the rows with a mid: their number and a mergeable sketch."""
+    quotes = rows.where("mid <> 0").groupBy("symbol", "date")
+    return quotes.agg(F.count("*").alias("quotes"), F.kll_sketch_agg_double("spread_bps", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def spread_quantiles(sketches: DataFrame) -> DataFrame:
+    """Quotes, median and upper quantiles of the spread per symbol and date, over the summaries of all loads."""
+    merged = sketches.groupBy("symbol", "date").agg(F.sum("quotes").alias("quotes"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return merged.select("symbol", "date", "quotes", *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items()])
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+
+
+def _not_json(name: str):
+    raise ValueError(f"{name} is no JSON value")
+
+
+def _shapes(value, path: str, found: set) -> None:
+    """Add the (path, type) of everything within a parsed value."""
+    parts = ((f"{path}.{k}" if path else k, v) for k, v in value.items()) if isinstance(value, dict) else ((f"{path}[]", v) for v in value)
+    for inner, v in parts:
+        found.add((inner, _JSON_TYPES[type(v)]))
+        if isinstance(v, (dict, list)):
+            _shapes(v, inner, found)
+
+
+def schema_changes(frames: DataFrame) -> DataFrame:
+    """Every path and value type in the frames' JSON, with the UTC date when it first came and the frames that hold it.
+
+    Frames that aren't JSON objects are skipped. Each batch is summed up where
+    it is read, so only a few rows per batch are shuffled.
+    """
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = json.JSONDecoder(parse_constant=_not_json)
+        for batch in batches:
+            seen: dict = {}
+            for day, text in zip(batch["day"].to_pylist(), batch["value"].to_pylist()):
+                found: set = set()
+                try:
+                    frame, _ = decoder.raw_decode((text or "").lstrip(" \t\r\n"))
+                    if isinstance(frame, dict):
+                        _shapes(frame, "", found)
+                except (ValueError, RecursionError):
+                    continue
+                for shape in found:
+                    first, count = seen.get(shape, (day, 0))
+                    seen[shape] = min(first, day), count + 1
+            rows = [(*shape, *summary) for shape, summary in seen.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema(list(zip(names, (pa.string(), pa.string(), pa.date32(), pa.int64())))))
+
+    names = ["path", "type", "day", "frames"]
+    each = frames.select(utc_date(F.col("broker_ts")).alias("day"), F.col("value")).mapInArrow(summed, "path string, type string, day date, frames long")
+    total = each.groupBy("path", "type").agg(F.min("day").alias("first_date"), F.sum("frames").alias("frames"))
+    first = F.min("first_date").over(Window.partitionBy("path"))
+    return total.select("path", "type", "first_date", F.when(F.col("first_date") == first, "new_key").otherwise("new_type").alias("change"), "frames")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.timestamps import utc_date, utc_hour
@@ -13,6 +13,7 @@ from tickline.operators import features as FT
 from tickline.operators import frames as FR
 from tickline.operators import live as LV
 from tickline.operators import reports as RP
+from tickline.operators import series as SR
 from tickline.sources import tables as TB
 
 EXCHANGE = "nimbus"
@@ -311,6 +312,13 @@ def frames_to_live_ticks(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- loads into existing tables
 
 
+def _days(topic: DataFrame) -> list[tuple[dt.date, Column]]:
+    """The UTC dates on which a topic's messages arrived, each with a filter that the scan can apply."""
+    bound = lambda day: F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+    days = sorted(r[0] for r in topic.select(utc_date(F.col("broker_ts"))).distinct().collect())
+    return [(d, (F.col("broker_ts") >= bound(d)) & (F.col("broker_ts") < bound(d + dt.timedelta(days=1)))) for d in days]
+
+
 def daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw frames day by day into one archive and one feature table; the feature table read back.
 
@@ -318,9 +326,8 @@ def daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = _raw(spark, folder)
     out = TB.run_folder(spark, "daily_loads")
-    arrived = utc_date(F.col("broker_ts"))
-    for day in sorted(r[0] for r in raw.select(arrived).distinct().collect()):
-        frames = raw.where(arrived == F.lit(day))
+    for day, arrived in _days(raw):
+        frames = raw.where(arrived)
         records = FR.with_archive_keys(FR.archive_records(frames, EXCHANGE, ingest_time=F.col("broker_ts")))
         TB.write_archive(records, f"{out}/archive", load=str(day))
         TB.write_feature_table(FT.load_features(FT.frames_to_features(frames)), f"{out}/features", load=str(day))
@@ -363,3 +370,39 @@ def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How late feature messages arrive, to choose how long closed candles wait for them."""
     decoded = FT.decode_feature_messages(_messages(spark, folder), keep=["broker_ts"])
     return RP.arrival_delays(FT.load_features(decoded, keep=["broker_ts"]))
+
+
+def feed_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and value types by the day they first came, to notice when the exchange changes its messages."""
+    return RP.schema_changes(_raw(spark, folder))
+
+
+def spread_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of the spread per product and day from a kept table of summaries, to which each day's load adds its own."""
+    messages, out = _messages(spark, folder), TB.run_folder(spark, "spread_sketches")
+    for day, arrived in _days(messages):
+        rows = FT.load_features(FT.decode_feature_messages(messages.where(arrived)))
+        TB.write_load(RP.spread_sketches(rows), out, str(day), [], ["symbol", "date"])
+    return RP.spread_quantiles(TB.read_loads(spark, out, "symbol string, date date, quotes long, sketch binary, batch string"))
+
+
+# ---------------------------------------------------------------- series
+
+
+def live_tick_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Live ticks beside the market quote in force when they arrived, to find stale or wrong prices."""
+    ticks = LV.live_ticks(_enriched(spark, folder), keep=["msg_id", "broker_ts"]).select("msg_id", "symbol", "price", "broker_ts")
+    quotes = SR.quotes_by_time(_loaded(spark, folder))
+    return SR.check_live_ticks(TB.staged(ticks, "live_ticks"), TB.staged(quotes, "quotes"))
+
+
+def volume_bars(spark: SparkSession, folder: str, volume: int = 100) -> DataFrame:
+    """Price bars of equal quoted volume from raw frames, so that busy periods get more bars."""
+    quotes = SR.priced_quotes(FT.usable_quotes(FR.flatten_tickers(_raw(spark, folder))))
+    return SR.volume_bars(TB.staged(quotes, "priced_quotes"), volume)
+
+
+def gap_filled_candles(spark: SparkSession, folder: str, width: str = "1m") -> DataFrame:
+    """Candles with a row for every minute, for charts and models that need one."""
+    candles = C.candles(_loaded(spark, folder, keep_nulls=True), width, keep_nulls=True)
+    return SR.gap_filled(TB.staged(candles, "candles"), width)

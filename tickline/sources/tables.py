@@ -12,12 +12,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.timestamps import utc_date
 from tickline.operators.candles import finish, merge_candles, partials_all_widths
+from tickline.sources.loads import load_folders, read_folders, read_loads, replace_loads, write_folders
 from tickline.schemas import ARCHIVE_PARTITIONS, CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS, MEASURES
 
 FEATURE_TABLE_SCHEMA = (
@@ -66,6 +69,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "tickline", job, f"{stamp}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a run folder and read back, for a job that reads them several times."""
+    path = run_folder(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_load(rows: DataFrame, path: str, load: str, keys: list[str], sort: list[str], max_records_per_file: int = 5_000_000) -> None:
     """Add one load's rows to the table at ``path``, partitioned by ``keys`` and then by the load.
 
@@ -74,42 +84,7 @@ def write_load(rows: DataFrame, path: str, load: str, keys: list[str], sort: lis
     task sorts its own rows: there is no shuffle, and as rows arrive in time
     order a task touches few partitions.
     """
-    _write_folders(rows.withColumn("batch", F.lit(load)), path, keys, sort, max_records_per_file)
-
-
-def _write_folders(rows: DataFrame, path: str, keys: list[str], sort: list[str], max_records_per_file: int) -> None:
-    """Write ``rows`` to the folders that ``keys`` and ``batch`` name, replacing what those folders held."""
-    (
-        rows.sortWithinPartitions(*keys, "batch", *sort)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*keys, "batch")
-        .parquet(path)
-    )
-
-
-def rewrite_table(rows: DataFrame, path: str, schema: str, keys: list[str], sort: list[str], max_records_per_file: int = 5_000_000) -> None:
-    """Make ``rows``, which name their load in ``batch``, all that the table at ``path`` holds.
-
-    They are first written beside the table, as they may be read from it. Spark
-    replaces only folders that get rows, so a folder with none left gets one
-    row without values, which the readers skip. Loads that arrive meanwhile
-    have folders of their own and stay.
-    """
-    spark, folders = rows.sparkSession, [*keys, "batch"]
-    held = _read(spark, path, schema).select(*folders).distinct()
-    beside = run_folder(spark, "rewritten")
-    rows.write.parquet(beside)
-    rows = spark.read.schema(rows.schema).parquet(beside)
-    emptied = held.join(rows.select(*folders).distinct(), folders, "left_anti")
-    whole = rows.unionByName(emptied, allowMissingColumns=True).repartitionByRange(*folders, *sort)
-    _write_folders(whole, path, keys, sort, max_records_per_file)
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table with a given schema, so that one without any rows can be read too."""
-    return spark.read.schema(schema).parquet(path)
+    write_folders(rows.withColumn("batch", F.lit(load)), path, keys, sort, max_records_per_file)
 
 
 def write_feature_table(rows: DataFrame, path: str, load: str = "full") -> None:
@@ -117,11 +92,6 @@ def write_feature_table(rows: DataFrame, path: str, load: str = "full") -> None:
     write_load(rows.select(*FEATURE_TABLE_COLUMNS), path, load, ["date"], FEATURE_ORDER)
 
 
-def _feature_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The feature table with the load of each row; every loaded row has a time."""
-    return _read(spark, path, FEATURE_TABLE_SCHEMA).where(F.col("exchange_ts_ns").isNotNull())
-
-
 def _utc(time: dt.datetime) -> dt.datetime:
     return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
@@ -138,7 +108,7 @@ def read_feature_table(
     The date bounds are added explicitly: a filter on the timestamp alone
     would not prune the date partitions.
     """
-    df = _feature_rows(spark, path)
+    df = read_loads(spark, path, FEATURE_TABLE_SCHEMA)
     if start is not None:
         start = _utc(start)
         df = df.where((F.col("date") >= F.lit(start.astimezone(dt.timezone.utc).date())) & (F.col("exchange_ts") >= F.lit(start)))
@@ -165,24 +135,69 @@ def write_candle_tables(partials: DataFrame, root: str, load: str = "full") -> N
 
 def read_candle_tables(spark: SparkSession, root: str, widths: list[str] | None = None) -> DataFrame:
     """The candle tables under ``root``: one row per width, symbol and bucket over all loads, with ``date``."""
-    df = _read(spark, root, CANDLE_TABLE_SCHEMA).where(F.col("ts").isNotNull())
+    df = read_loads(spark, root, CANDLE_TABLE_SCHEMA)
     if widths is not None:
         df = df.where(F.col("width").isin(widths))
     by = ["width", "date"]
     return finish(merge_candles(df, by=by), by=by).select("width", *CANDLE_COLUMNS, "date")
 
 
+def compact_candles(spark: SparkSession, root: str, before: dt.date) -> None:
+    """Merge all loads of each candle table's dates earlier than ``before`` into one load per date.
+
+    Readers get the same candles from fewer files. Rows that arrive later for
+    a merged date still count; the next compaction takes their loads in.
+    """
+    loads = defaultdict(list)
+    for folder in load_folders(spark, root, CANDLE_TABLE_SCHEMA):
+        date = folder.split("date=")[1][:10]
+        if date < before.isoformat():
+            loads[folder.rsplit("/", 1)[0]].append(folder)
+    folders = [f for many in loads.values() if len(many) > 1 for f in many]
+    if not folders:
+        return
+    merged = merge_candles(read_folders(spark, root, CANDLE_TABLE_SCHEMA, folders), by=CANDLE_FOLDERS)
+    replace_loads(merged, root, folders, CANDLE_FOLDERS, CANDLE_ORDER)
+
+
+def _replace_features(spark: SparkSession, features: str, candles: str, corrected: Callable[[DataFrame], DataFrame], first: dt.date = dt.date.min, last: dt.date = dt.date.max) -> None:
+    """Give the feature table's dates from ``first`` to ``last`` the rows that ``corrected`` makes of
+    them, and rebuild the candles of these dates."""
+
+    def covered(path: str, schema: str) -> list[str]:
+        return [f for f in load_folders(spark, path, schema) if first.isoformat() <= f.split("date=")[1][:10] <= last.isoformat()]
+
+    folders = covered(features, FEATURE_TABLE_SCHEMA)
+    rows = read_folders(spark, features, FEATURE_TABLE_SCHEMA, folders).select(*FEATURE_TABLE_COLUMNS)
+    replace_loads(corrected(rows), features, folders, ["date"], FEATURE_ORDER)
+    rows = read_folders(spark, features, FEATURE_TABLE_SCHEMA, covered(features, FEATURE_TABLE_SCHEMA))
+    # No bucket spans two dates.
+    partials = partials_all_widths(rows).withColumn("date", utc_date(F.col("ts")))
+    replace_loads(partials, candles, covered(candles, CANDLE_TABLE_SCHEMA), CANDLE_FOLDERS, CANDLE_ORDER)
+
+
 def remove_redelivered(spark: SparkSession, features: str, candles: str) -> None:
     """Keep one of the feature-table rows that are equal in every column, and rebuild the candle tables from the rest.
 
-    Topics deliver at least once, so copies may lie in different loads; the
-    one in the first load by name stays. Stop loads of either table while this
-    runs: the rebuilt candles are those of the rows that the feature table had.
+    Topics deliver at least once, so copies may lie in different loads. Stop
+    loads of either table while this runs: the rebuilt candles are those of
+    the rows that the feature table had.
+    """
+    _replace_features(spark, features, candles, lambda rows: rows.distinct())
+
+
+def replace_period(rows: DataFrame, features: str, candles: str, start: dt.datetime, end: dt.datetime) -> None:
+    """Let ``rows`` take the place of the feature-table rows with ``start <= exchange_ts < end`` (UTC),
+    and correct the candle tables.
+
+    Of ``rows``, those outside the period are left out. Doing it again changes
+    nothing. Stop loads of either table while this runs.
     """
-    once = _feature_rows(spark, features).groupBy(*FEATURE_TABLE_COLUMNS).agg(F.min("batch").alias("batch"))
-    rewrite_table(once, features, FEATURE_TABLE_SCHEMA, ["date"], FEATURE_ORDER)
-    partials = partials_all_widths(_feature_rows(spark, features), by=["batch"])
-    rewrite_table(partials.withColumn("date", utc_date(F.col("ts"))), candles, CANDLE_TABLE_SCHEMA, CANDLE_FOLDERS, CANDLE_ORDER)
+    start, end = _utc(start), _utc(end)
+    inside = (F.col("exchange_ts") >= F.lit(start)) & (F.col("exchange_ts") < F.lit(end))
+    new = rows.where(inside).select(*FEATURE_TABLE_COLUMNS)
+    last = (end - dt.timedelta(microseconds=1)).astimezone(dt.timezone.utc).date()
+    _replace_features(rows.sparkSession, features, candles, lambda old: old.where(~inside).unionByName(new), start.astimezone(dt.timezone.utc).date(), last)
 
 
 def write_archive(records: DataFrame, path: str, load: str = "full", max_records_per_file: int = 500) -> None:
