@@ -343,6 +343,36 @@ def backfill_live_tables(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_candle_tables(spark, f"{out}/candles").drop("date")
 
 
+def candle_compaction(spark: SparkSession, folder: str, hours: int = 6) -> DataFrame:
+    """Candle tables loaded every few hours, each date's loads merged into one once it is over; the candles read back."""
+    messages, out = _messages(spark, folder), TB.run_folder(spark, "candle_compaction")
+    for day, arrived in _days(messages):
+        of_day = messages.where(arrived)
+        for hour in range(0, 24, hours):
+            start = dt.datetime.combine(day, dt.time(hour), dt.timezone.utc)
+            part = of_day.where((F.col("broker_ts") >= F.lit(start)) & (F.col("broker_ts") < F.lit(start + dt.timedelta(hours=hours))))
+            rows = FT.load_features(FT.decode_feature_messages(part))
+            TB.write_candle_tables(C.partials_all_widths(rows), out, load=f"{day}-{hour:02d}")
+        TB.compact_candles(spark, out, before=day + dt.timedelta(days=1))
+    return TB.read_candle_tables(spark, out).drop("date")
+
+
+def reprocess_period(
+    spark: SparkSession,
+    folder: str,
+    start: dt.datetime = dt.datetime(2025, 11, 4, 6),
+    end: dt.datetime = dt.datetime(2025, 11, 4, 18),
+) -> DataFrame:
+    """A period of the live feature table rebuilt from the raw frames, and the candle tables corrected; the candles read back."""
+    out = TB.run_folder(spark, "reprocess_period")
+    features, candles = f"{out}/features", f"{out}/candles"
+    TB.write_feature_table(_loaded(spark, folder), features, load="live")
+    TB.write_candle_tables(C.partials_all_widths(_loaded(spark, folder)), candles, load="live")
+    rebuilt = FT.load_features(FT.frames_to_features(_raw(spark, folder)))
+    TB.replace_period(rebuilt, features, candles, start, end)
+    return TB.read_candle_tables(spark, candles).drop("date")
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -37,10 +37,15 @@ def write_folders(rows: DataFrame, path: str, keys: list[str], sort: list[str],
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def _log(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
     """The folders that were replaced, and the loads that replaced them."""
-    log = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{_LOG}")
-    if not log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+    if not exists(spark, f"{path}/{_LOG}"):
         return set(), set()
     rows = spark.read.schema(_LOG_SCHEMA).parquet(f"{path}/{_LOG}").collect()
     return {r["folder"] for r in rows}, {r["load"] for r in rows}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.timestamps import utc_date
 from tickline.operators.candles import finish, merge_candles, partials_all_widths
-from tickline.sources.loads import load_folders, read_folders, read_loads, replace_loads, write_folders
+from tickline.sources.loads import exists, load_folders, read_folders, read_loads, replace_loads, write_folders
 from tickline.schemas import ARCHIVE_PARTITIONS, CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS, MEASURES
 
 FEATURE_TABLE_SCHEMA = (

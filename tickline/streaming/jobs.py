@@ -15,9 +15,10 @@ lands in its own bucket.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.timestamps import utc_date
@@ -26,7 +27,7 @@ from tickline.operators import features as FT
 from tickline.operators import frames as FR
 from tickline.operators import live as LV
 from tickline.sources import tables as TB
-from tickline.schemas import CANDLE_COLUMNS
+from tickline.schemas import CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS, MEASURES
 from tickline.sources import transport as TR
 
 FEATURE_CHECKPOINT_INTERVAL = {"processingTime": "10 seconds"}
@@ -150,32 +151,37 @@ def closed_candles(messages: DataFrame, width: str, lateness: str, sink_path: st
     """
     seconds = C.WIDTHS[width]
     partials_path, clock_path = f"{sink_path}-partials", f"{sink_path}-clock"
+    slack = F.expr(f"INTERVAL {lateness}")
+
+    def clock(spark: SparkSession, key: str) -> Row:
+        """The latest exchange time seen up to a batch, and since when buckets may have been open then."""
+        seen = spark.read.schema("latest timestamp").parquet(f"{clock_path}/{key}")
+        return seen.select("latest", utc_date(F.col("latest")).alias("day"), utc_date(F.col("latest") - slack - F.expr(f"INTERVAL {seconds} SECONDS")).alias("open_since")).first()
 
     def emit_batch(batch: DataFrame, batch_id: int) -> None:
         spark, key = batch.sparkSession, TR.batch_key(batch, batch_id)
         query = key.rsplit("-", 1)[0]
         rows = FT.load_features(FT.decode_feature_messages(batch))
         own = C.partial_candles(rows, seconds).withColumn("date", utc_date(F.col("ts")))
-        late_by = F.expr(f"INTERVAL {lateness}")
         own = own.persist()
         try:
             TB.write_load(own, partials_path, key, ["date"], ["symbol", "ts"])
             # The clock only moves on, and a replay starts from the same entry of the batch before.
-            before = None
-            if batch_id > 0:
-                before = spark.read.schema(_CLOCK).parquet(clock_path).where(F.col("batch") == f"{query}-{batch_id - 1:012d}").agg(F.max("latest")).first()[0]
-            seen = rows.agg(F.max("exchange_ts").alias("latest"))
-            clock = seen.select(F.greatest("latest", F.lit(before).cast("timestamp")).alias("latest"))
-            TB.write_load(clock, clock_path, key, [], ["latest"])
-            now = spark.read.schema(_CLOCK).parquet(clock_path).where(F.col("batch") == key).agg(F.max("latest")).first()[0]
-            end = F.timestamp_micros(F.unix_micros("ts") + seconds * 1_000_000) + late_by
-            touched = own.select("symbol", "ts", "date").where(end <= F.lit(now))
-            known = spark.read.schema(_PARTIALS).parquet(partials_path).where(F.col("batch").startswith(query) & (F.col("batch") <= key))
-            closing = known.where(end <= F.lit(now))
-            if before is not None:
-                # A bucket closed by this batch ends between the two clocks, so older dates aren't read for it.
-                slack = F.lit(before) - late_by - F.expr(f"INTERVAL {seconds} SECONDS")
-                closing = closing.where((F.col("date") >= utc_date(slack)) & (end > F.lit(before)))
+            before = clock(spark, f"{query}-{batch_id - 1:012d}") if batch_id > 0 else None
+            latest = F.greatest(F.max("exchange_ts"), F.lit(before and before.latest).cast("timestamp"))
+            rows.agg(latest.alias("latest")).write.mode("overwrite").parquet(f"{clock_path}/{key}")
+            now = clock(spark, key)
+            # Only dates with rows in this batch, or with buckets that it may close, are read.
+            dates = {r["date"] for r in own.select("date").distinct().collect()}
+            if before and before.latest:
+                dates |= {before.open_since + dt.timedelta(days=i) for i in range((now.day - before.open_since).days + 1)}
+            folders = [f"date={d}" for d in sorted(dates) if TB.exists(spark, f"{partials_path}/date={d}")]
+            known = TB.read_folders(spark, partials_path, _PARTIALS, folders).where(F.col("batch").startswith(query) & (F.col("batch") <= key))
+            end = F.timestamp_micros(F.unix_micros("ts") + seconds * 1_000_000) + slack
+            touched = own.select("symbol", "ts", "date").where(end <= F.lit(now.latest))
+            closing = known.where(end <= F.lit(now.latest))
+            if before and before.latest:
+                closing = closing.where(end > F.lit(before.latest))
             changed = touched.unionAll(closing.select("symbol", "ts", "date")).distinct()
             candles = C.finish(C.merge_candles(known.join(changed, ["symbol", "ts", "date"], "left_semi")))
             TB.write_load(candles.select(F.lit(width).alias("width"), *CANDLE_COLUMNS, F.lit(batch_id).cast("long").alias("revision")), sink_path, key, [], ["symbol", "ts"])
@@ -190,5 +196,87 @@ def closed_candles(messages: DataFrame, width: str, lateness: str, sink_path: st
     )
 
 
-_CLOCK = "latest timestamp, batch string"
 _PARTIALS = "symbol string, ts timestamp, open double, high double, low double, close double, volume double, open_key decimal(38,0), close_key decimal(38,0), date date, batch string"
+
+
+def resend_filter(frames: DataFrame, table_path: str, late_path: str, checkpoint_root: str, lateness: str = "1 hour", trigger: dict | None = None):
+    """Load raw frames into the feature table, but for rows equal to one loaded before: two queries, two checkpoints.
+
+    ``frames`` come in order of ``broker_ts``. A row is late if its frame came
+    more than ``lateness`` after the row's exchange time. Rows are remembered
+    until equal ones could only be late; late rows aren't compared but kept
+    apart under ``late_path``.
+    """
+    allowed = F.expr(f"INTERVAL {lateness}")
+    rows = FT.load_features(FT.frames_to_features(frames, keep=["broker_ts"]), keep=["broker_ts"])
+    is_late = F.col("broker_ts") > F.col("exchange_ts") + allowed
+    # Adding 0 makes -0 a plain 0, as states compare bytes.
+    columns = [(F.col(c) + F.lit(0.0)).alias(c) if c in MEASURES else F.col(c) for c in FEATURE_TABLE_COLUMNS]
+    forget = F.col("exchange_ts") + allowed + F.expr("INTERVAL 1 SECOND")
+    on_time = rows.where(~is_late).select(*columns, forget.alias("forget_at")).withWatermark("forget_at", "0 seconds")
+    # The watermark is the least of all inputs'. Arrival times are one, so that an exchange time
+    # in the future makes nothing forgotten early; this input adds no rows.
+    arrivals = frames.select(F.col("broker_ts").alias("forget_at")).withWatermark("forget_at", "0 seconds").where(F.col("forget_at").isNull())
+    once = on_time.unionByName(arrivals, allowMissingColumns=True).dropDuplicates()
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        TB.write_feature_table(batch, table_path, load=TR.batch_key(batch, batch_id))
+
+    table = (
+        once.writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", os.path.join(checkpoint_root, "table"))
+        .trigger(**(trigger or FEATURE_CHECKPOINT_INTERVAL))
+        .start()
+    )
+    late = TR.write_files(rows.where(is_late).select(*columns), late_path, os.path.join(checkpoint_root, "late"), trigger)
+    return [table, late]
+
+
+ALERT = "product_id string, alert string, alert_ts timestamp, last_seen timestamp"
+
+
+def silence_alerts(frames: DataFrame, products: DataFrame, alerts_path: str, checkpoint: str, silence_seconds: int = 300, trigger: dict | None = None):
+    """Alert when one of ``products`` sends no ticker for more than ``silence_seconds``, and when it returns.
+
+    ``frames`` come in order of ``broker_ts``, which is the clock. A product
+    never seen counts from the first frame on. Each micro-batch leaves what it
+    knows of every product beside the alerts, for the next one to start from,
+    so a replayed batch writes the same alerts to the same place.
+    """
+    state_path = f"{alerts_path}-state"
+    silence = F.expr(f"INTERVAL {silence_seconds} SECONDS")
+
+    def alert_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, TR.batch_key(batch, batch_id)
+        clock = batch.agg(F.min("broker_ts").alias("start"), F.max("broker_ts").alias("now")).first()
+        watched = products.select("product_id").distinct()
+        if batch_id > 0:
+            known = spark.read.parquet(f"{state_path}/{key.rsplit('-', 1)[0]}-{batch_id - 1:012d}")
+        else:
+            known = spark.createDataFrame([], "product_id string, since timestamp, last_seen timestamp, alerted boolean")
+        since = F.coalesce("since", F.lit(clock.start))
+        marks = watched.join(known, "product_id", "left").select("product_id", since.alias("first"), since.alias("last"), "last_seen", F.coalesce("alerted", F.lit(False)).alias("alerted"), F.lit(0).alias("turn"))
+        # Within a slot as long as the silence only the first and the last ticker matter.
+        slot = F.floor(F.unix_seconds("broker_ts") / silence_seconds)
+        tickers = FR.flatten_tickers(batch, keep=["broker_ts"]).join(watched, "product_id", "left_semi")
+        seen = tickers.groupBy("product_id", slot.alias("slot")).agg(F.min("broker_ts").alias("first"), F.max("broker_ts").alias("last"))
+        spans = marks.unionAll(seen.select("product_id", "first", "last", F.col("last").alias("last_seen"), F.lit(False).alias("alerted"), F.lit(1).alias("turn")))
+        after = F.lead("first").over(Window.partitionBy("product_id").orderBy("turn", "first"))
+        spans = spans.withColumn("next", after)
+        spans = spans.withColumn("silent", F.coalesce(F.coalesce("next", F.lit(clock.now)) > F.col("last") + silence, F.lit(False))).persist()
+        try:
+            row = lambda alert, at: F.struct(F.lit(alert).alias("alert"), at.alias("alert_ts"))
+            both = F.array(F.when(~F.col("alerted"), row("silent", F.col("last") + silence)), F.when(F.col("next").isNotNull(), row("back", F.col("next"))))
+            alerts = spans.where("silent").select("product_id", "last_seen", F.inline(F.array_compact(both)))
+            TB.write_load(alerts.select("product_id", "alert", "alert_ts", "last_seen"), alerts_path, key, [], ["product_id", "alert_ts"])
+            state = spans.where("next IS NULL").select("product_id", F.col("last").alias("since"), "last_seen", (F.col("alerted") | F.col("silent")).alias("alerted"))
+            state.write.mode("overwrite").parquet(f"{state_path}/{key}")
+        finally:
+            spans.unpersist()
+
+    return (
+        frames.writeStream.foreachBatch(alert_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or FEATURE_CHECKPOINT_INTERVAL))
+        .start()
+    )
