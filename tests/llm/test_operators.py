@@ -107,6 +107,17 @@ def test_sharding_levels_bytes_and_keeps_small_groups_whole(spark):
     assert all(len(s) == 1 for text, s in shards_of.items() if not text.startswith("copied"))
 
 
+@pytest.mark.parametrize("others", [0, 1200])
+def test_sharding_levels_copies_of_one_text(spark, others):
+    texts = [f"{'other words ' * (i % 40)}{i}" for i in range(others)] + ["one text that makes up much of the table " * 6] * 1203
+    placed = sharding.shard_by_bytes(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    sizes = Counter()
+    for r in placed:
+        sizes[r.shard] += r.size
+    assert len(placed) == len(texts) and len(sizes) == 16
+    assert max(sizes.values()) - min(sizes.values()) <= max(r.size for r in placed)
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers; the long one passes the Luhn check.
     text = "Write to a.b@mail.example.com_x@y.org, call +1 (555) 010-0199. Host 10.0.0.256 or 10.0.0.25.1.2.3.4; card 4111 1111-1111 1111 and 4111111111111112."
@@ -249,6 +260,24 @@ def test_toxicity_reads_clauses():
     assert seen("Nothing at all. Videotrash") == []
 
 
+# Made-up sentences in four languages: an aimed insult, a denied one, a quoted one and a threat.
+SENTENCES = """You are an idiot.|She is not an idiot.|He said that idiot was a word.|I will kill you.
+Du bist ein Idiot.|Sie ist kein Idiot.|Er sagte, Idiot sei ein Wort.|Ich werde dich umbringen.
+Tu es un idiot.|Elle n'est pas une idiote.|Il a dit que idiot est un mot.|Je vais te tuer.
+Eres un idiota.|Ella no es una idiota.|Dijo que idiota era una palabra.|Te voy a matar."""
+
+
+def test_toxicity_tells_attacks_from_denied_and_quoted_ones(spark, sf001):
+    documents, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
+    grammar = toxicity.fit_grammar(documents, labels)
+    for sentences in SENTENCES.splitlines():
+        assert [grammar.score(s) >= 0.7 for s in sentences.split("|")] == [True, False, False, True], sentences
+    labelled = documents.join(labels, "doc_id").where("toxic IS NOT NULL").select("toxic", toxicity.toxicity_score(F.col("text"), grammar).alias("score")).collect()
+    caught = {label: np.mean([r.score >= 0.7 for r in labelled if r.toxic == label]) for label in (0, 1)}
+    # Some labels are wrong: about a quarter of the texts labelled toxic hold no attack.
+    assert caught[1] > 0.6 and caught[0] < 0.02
+
+
 @pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_classifiers_on_held_out_documents(spark, sf001, label):
     documents, known = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")

@@ -84,9 +84,11 @@ class Aligner:
 
     def _align(self, units: list[str]) -> None:
         first = [e.ids for e in self._first.encode_batch_fast(units, add_special_tokens=False)]
-        # The library puts a space before every text. Where a unit has none, a letter goes first and its token is dropped.
-        second = self._second.encode([u[1:] if u[0] == " " else "a" + u for u in units], num_threads=1)
-        second = [ids if u[0] == " " else ids[1:] for u, ids in zip(units, second)]
+        # The library puts a space before every text but an empty one. Where a unit can't do with that, a letter goes
+        # first and its token is dropped.
+        plain = [len(u) > 1 and u[0] == " " for u in units]
+        second = self._second.encode([u[1:] if p else "a" + u for u, p in zip(units, plain)], num_threads=1)
+        second = [ids if p else ids[1:] for ids, p in zip(second, plain)]
         sides = (first, self.first_bytes), (second, self.second_bytes)
         text = "".join(units).encode()
         spelled = [True] * len(units)

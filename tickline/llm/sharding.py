@@ -3,7 +3,7 @@
 A differencing node holds the byte sums of as many partial shards as are wanted. The two nodes with the
 largest spread are combined again and again, the one's largest sums with the other's smallest, until one
 node is left. Documents with equal texts are one indivisible group; only a group larger than a fair
-shard, of which there can't be more than there are shards, is first split into parts that fit one.
+shard, of which there can't be more than there are shards, is first split evenly into a part for each.
 
 The groups above a 64th of a fair shard, at most 64 for each shard, are differenced first. All others are
 dealt to tasks of a few thousand, and each task differences its own together with a ballast node: its
@@ -84,11 +84,14 @@ def shard_by_bytes(documents: DataFrame, shards: int = SHARDS, per_task: int = G
     items = staged(items, "sizes")
     group = ["same", "text_crc32", "size"]
     fair = max(1, (items.agg(F.sum("size")).first()[0] or 0) // shards)
-    part = F.lit(0)
-    for row in items.groupBy(*group).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair).collect():
+    crowd = F.lit(None).cast("int")
+    for i, row in enumerate(items.groupBy(*group).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair).collect()):
         of_group = (F.col("same") == row["same"]) & (F.col("text_crc32") == row["text_crc32"]) & (F.col("size") == row["size"])
-        part = F.when(of_group, F.pmod(F.xxhash64("doc_id", "same"), F.lit(row["bytes"] // fair + 1))).otherwise(part)
-    items = items.withColumn("node", F.xxhash64(*group, part))
+        crowd = F.when(of_group, i).otherwise(crowd)
+    items = items.withColumn("crowd", crowd)
+    crowded = _numbered(items.where("crowd IS NOT NULL"), "crowd").withColumn("part", F.col("slot") % shards).drop("slot")
+    items = items.where("crowd IS NULL").withColumn("part", F.lit(0).cast("long")).unionByName(crowded)
+    items = staged(items.select("doc_id", "size", "text_crc32", F.xxhash64(*group, "part").alias("node")), "nodes")
     groups = staged(items.groupBy("node").agg(F.sum("size").alias("bytes")), "groups")
 
     is_large = F.col("bytes") > fair // LARGE_PER_SHARD
@@ -100,18 +103,18 @@ def shard_by_bytes(documents: DataFrame, shards: int = SHARDS, per_task: int = G
     count, total = rest.agg(F.count("*"), F.sum("bytes")).first()
     dealt = rest.withColumn("task", F.pmod(F.xxhash64("node", F.lit("task")), F.lit(max(1, -(-count // per_task)))))
     chosen = placed.unionAll(dealt.groupBy("task").applyInPandas(_task_differencer(loads, total or 1), "node long, shard int"))
-    return _with_slots(items.join(chosen, "node").select("doc_id", "size", "text_crc32", "shard"))
-
-
-def _with_slots(placed: DataFrame) -> DataFrame:
-    """Number each shard's documents without gathering a shard: within hashed ranges, then range by range."""
-    placed = staged(placed, "placed")
-    ranges = max(1, placed.count() // DOCUMENTS_PER_SLOT_RANGE)
-    placed = placed.withColumn("range", F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(ranges)))
-    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "range").agg(F.count("*").alias("n")).select("shard", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("doc_id"))
-    return placed.withColumn("place", place).join(starts, ["shard", "range"]).select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("place") - 1).alias("slot"))
+    return _numbered(items.join(chosen, "node").select("doc_id", "size", "text_crc32", "shard"), "shard")
+
+
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Add slot: each key's documents numbered from 0 without gathering them, within hashed ranges and then range by range."""
+    columns, rows = rows.columns, staged(rows, "placed")
+    ranges = max(1, rows.count() // DOCUMENTS_PER_SLOT_RANGE)
+    rows = rows.withColumn("range", F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(ranges)))
+    before = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(key, "range").agg(F.count("*").alias("n")).select(key, "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(key, "range").orderBy("doc_id"))
+    return rows.withColumn("place", place).join(starts, [key, "range"]).select(*columns, (F.col("start") + F.col("place") - 1).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import product
 
 import ahocorasick
@@ -29,7 +29,6 @@ from tickline.llm.labelled import is_held_out, training_texts
 
 TRAINING_TEXTS = 12_000
 STEM_LENGTHS = (4, 5, 6)
-CANDIDATE_STEMS = 2000
 #: How clearly a stem must favour toxic texts: log-likelihood gain over the texts' usual toxic share.
 CLEAR_GAIN = 11.0
 
@@ -37,12 +36,12 @@ INSULT, THREAT, TARGET, NEGATION, SPEECH, OTHER = "insult", "threat", "target",
 WORDS = {
     INSULT: "idiot moron stupid dumb loser scum trash worthless pathetic disgusting clown imbecile dummkopf trottel abschaum crétin ordure estúpido basura imbécil".split(),
     THREAT: "kill murder strangle exterminate umbringen ermorden tuer assassiner matar asesinar".split(),
-    TARGET: "you your yours he she they them his her their du dich dein ihr euch tu toi ton vous votre tú tu usted ustedes vosotros".split(),
+    TARGET: "you your yours he she they them his her their du dich dir dein ihr euch tu te toi ton vous votre tú usted ustedes vosotros".split(),
     NEGATION: "not never no nobody isn't aren't don't won't nicht nie kein keine ne pas jamais nunca jamás".split(),
     SPEECH: "said says called calls wrote reported quoted quote sagte nannte schrieb dit appelé écrit dijo llamó escribió".split(),
 }
 #: An attack word stays denied for this many words after a negation.
-NEGATION_REACH = 3
+NEGATION_REACH = 5
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
@@ -70,7 +69,13 @@ def compose(*machines: dict) -> dict:
 
 
 GRAMMAR = compose(fading(NEGATION, NEGATION_REACH), sticky(SPEECH), sticky(TARGET))
+#: What an attack word comes out as: its kind, and whether it is denied, quoted, and aimed at somebody.
 PATTERNS = list(product((INSULT, THREAT), (False, True), (False, True), (False, True)))
+#: What an attack speaks for before any label is seen, by kind and aim. A denied or quoted one speaks against toxicity.
+ATTACKS = {(INSULT, True): 5.5, (INSULT, False): 5.0, (THREAT, True): 6.0, (THREAT, False): 1.5}
+DENIED_OR_QUOTED = -1.0
+START_WEIGHTS = np.array([DENIED_OR_QUOTED if denied or quoted else ATTACKS[kind, aimed] for kind, denied, quoted, aimed in PATTERNS])
+START_BIAS = -3.5
 _START = (0, 0, 0)
 _SYMBOLS = {word: symbol for symbol, words in reversed(WORDS.items()) for word in words}
 
@@ -80,8 +85,8 @@ class ToxicityGrammar:
     """Attack stems with their symbols, and the weight of each clause pattern."""
 
     stems: dict[str, str]
-    weights: np.ndarray | None = None
-    bias: float = -3.0
+    weights: np.ndarray = field(default_factory=START_WEIGHTS.copy)
+    bias: float = START_BIAS
 
     def __post_init__(self):
         self._hits = ahocorasick.Automaton()
@@ -101,7 +106,7 @@ class ToxicityGrammar:
         return next((self.stems[word[:n]] for n in self._lengths if word[:n] in self.stems), None) or _SYMBOLS.get(word, OTHER)
 
     def patterns(self, text: str) -> np.ndarray:
-        """How many clauses show each pattern; of several attacks in a clause, the last counts."""
+        """How many attack words show each pattern."""
         counts, text, done = np.zeros(len(PATTERNS)), text.lower(), 0
         for end, size in self._hits.iter(text):
             start = end - size + 1
@@ -110,11 +115,12 @@ class ToxicityGrammar:
             first = max(text.rfind(c, done, start) for c in ".!?;:\n") + 1 or done
             stop = _CLAUSE_END.search(text, end)
             done = stop.start() if stop else len(text)
-            state, attack, aimed = _START, None, False
+            state, attacks = _START, []
             for word in _WORD.findall(text, first, done):
                 state, output = GRAMMAR[state, self.symbol(word)]
-                attack = output or attack
-            if attack:
+                if output:
+                    attacks.append(output)
+            for attack in attacks:
                 # A target may also follow the attack word.
                 counts[PATTERNS.index((*attack[:3], bool(state[2])))] += 1
         return counts
@@ -124,13 +130,11 @@ class ToxicityGrammar:
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    """Damped counts of each pattern, and of all insults and all threats, so that rare patterns share strength."""
-    half = len(PATTERNS) // 2
-    together = np.stack([counts[..., :half].sum(axis=-1), counts[..., half:].sum(axis=-1)], axis=-1)
-    return np.log1p(np.concatenate([counts, 3 * together], axis=-1))
+    """Damped counts of each pattern: one attack counts 1, three count 2."""
+    return np.log2(1 + counts)
 
 
-def toxic_stems(sample: DataFrame, candidates: int = CANDIDATE_STEMS) -> list[str]:
+def toxic_stems(sample: DataFrame) -> list[str]:
     """Words and word beginnings that clearly favour toxic texts, found one after another.
 
     Each must still gain clearly on the toxic texts that those before it leave unexplained. So words that
@@ -143,7 +147,7 @@ def toxic_stems(sample: DataFrame, candidates: int = CANDIDATE_STEMS) -> list[st
         return []
     each = sample.select("label", F.xxhash64("text").alias("id"), F.explode(stems).alias("stem"))
     counts = each.groupBy("stem").agg(F.sum(1 - F.col("label")).alias("clean"), F.collect_set(F.when(F.col("label") == 1, F.col("id"))).alias("toxic"))
-    likely = counts.where((F.size("toxic") >= 3) & (F.size("toxic") >= 4 * F.col("clean"))).orderBy(F.desc(F.size("toxic") - 2 * F.col("clean")), "stem").limit(candidates)
+    likely = counts.where((F.size("toxic") >= 3) & (F.size("toxic") >= 4 * F.col("clean")))
     left = {r["stem"]: (r["clean"], set(r["toxic"])) for r in likely.collect()}
 
     def gain(stem: str) -> tuple[float, int, str]:
@@ -175,13 +179,13 @@ def fit_grammar(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_T
     rows = sample.select("label", patterns("text").alias("patterns")).collect()
     x = _features(np.array([r["patterns"] for r in rows]).reshape(-1, len(PATTERNS)))
     y = np.array([r["label"] for r in rows], float)
-    # Before any label is seen, an attack speaks for toxicity and its absence against it.
-    weights, bias = np.append(np.zeros(len(PATTERNS)), [2.5, 2.5]), -3.0
-    prior = weights.copy()
+    weights, bias = START_WEIGHTS.copy(), START_BIAS
     for _ in range(400):
         error = 1 / (1 + np.exp(-(x @ weights + bias))) - y
-        weights -= 2.0 * (x.T @ error + 0.5 * (weights - prior)) / (len(y) + 1)
-        bias -= 2.0 * (error.sum() + 0.5 * (bias + 3.0)) / (len(y) + 1)
+        weights -= 0.5 * (x.T @ error + 0.5 * (weights - START_WEIGHTS)) / (len(y) + 1)
+        # Labels weigh the patterns, but never turn a denial into an attack or an attack into a defence.
+        weights = np.where(START_WEIGHTS > 0, np.maximum(weights, 0), np.minimum(weights, 0))
+        bias -= 0.5 * (error.sum() + 0.5 * (bias - START_BIAS)) / (len(y) + 1)
     grammar.weights, grammar.bias = weights, float(bias)
     return grammar
 
