@@ -333,16 +333,19 @@ def route_frames(frames: DataFrame, value_col: str = "value", keep: list[str] |
     )
 
 
-def typed_tickers(value: Column) -> Column:
-    """All ticker objects of a frame as ``struct(is_string, product_id, five decimal texts)``.
+def typed_tickers(frames: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """``keep`` plus ``tickers``: all ticker objects of a frame as ``struct(is_string, product_id, five decimal texts)``.
 
     The narrow typed decode serves every frame whose product ids are plainly
     text; a frame it cannot take, or with a product id that might be a JSON
     number, boolean or object, is read through VARIANT, which keeps types.
     """
-    j = F.from_json(value, FLAT_FRAME_SCHEMA, _FLAT_OPTIONS)
+    keep = keep or []
+    value = F.col(value_col).alias("_text")
+    decoded = pin(frames.select(*keep, value, F.from_json(value_col, FLAT_FRAME_SCHEMA, _FLAT_OPTIONS).alias("_j")), ["_j"])
+    j = F.col("_j")
     events = F.coalesce(j.getField("events"), F.array())
-    fast = F.flatten(
+    plain = F.flatten(
         F.transform(
             events,
             lambda e: F.transform(
@@ -355,9 +358,11 @@ def typed_tickers(value: Column) -> Column:
             ),
         )
     )
-    ambiguous = F.exists(fast, lambda t: t.getField("product_id").rlike(_MAYBE_NOT_A_STRING))
-    settled = j.isNotNull() & j.getField("_corrupt_record").isNull() & ~F.coalesce(ambiguous, F.lit(False))
-    slow_events = F.coalesce(F.try_variant_get(parse_json(value), "$.events", "array<variant>"), F.array().cast("array<variant>"))
+    fits = j.isNotNull() & j.getField("_corrupt_record").isNull()
+    read = pin(decoded.select(*keep, "_text", fits.alias("_fits"), plain.alias("_plain")), ["_fits", "_plain"])
+    ambiguous = F.exists("_plain", lambda t: t.getField("product_id").rlike(_MAYBE_NOT_A_STRING))
+    settled = F.col("_fits") & ~F.coalesce(ambiguous, F.lit(False))
+    slow_events = F.coalesce(F.try_variant_get(parse_json(F.col("_text")), "$.events", "array<variant>"), F.array().cast("array<variant>"))
     slow = F.flatten(
         F.transform(
             slow_events,
@@ -371,25 +376,28 @@ def typed_tickers(value: Column) -> Column:
             ),
         )
     )
-    return F.when(F.coalesce(settled, F.lit(False)), fast).otherwise(slow)
+    tickers = F.when(F.coalesce(settled, F.lit(False)), F.col("_plain")).otherwise(slow)
+    return pin(read.select(*keep, tickers.alias("tickers")), ["tickers"])
 
 
-def string_product_ids(value: Column) -> Column:
-    """Distinct product ids that are JSON strings, over all tickers of all events of a frame."""
-    return F.array_compact(
-        F.array_distinct(F.transform(typed_tickers(value), lambda t: F.when(t.getField("is_string"), t.getField("product_id"))))
-    )
+#: Product lists up to this length are compared where the frames are read; longer ones are joined.
+LISTED_PRODUCTS = 10_000
 
 
 def select_products(frames: DataFrame, products: DataFrame, value_col: str = "value") -> DataFrame:
     """Frames carrying ticker data for any of ``products`` (exact match on string product ids).
 
-    ``products`` has a ``product_id`` column and may be of any length.  A frame
-    naming several of them matches several times; one row per ``msg_id`` stays.
+    ``products`` has a ``product_id`` column and may be of any length.
     """
-    named = frames.select(*frames.columns, F.explode(string_product_ids(F.col(value_col))).alias("_pid"))
-    matched = named.join(products.select(F.col("product_id").alias("_pid")), "_pid", "left_semi")
-    return matched.select(*frames.columns).dropDuplicates(["msg_id"])
+    columns = frames.columns
+    tickers = typed_tickers(frames, value_col, keep=columns)
+    ids = F.array_compact(F.array_distinct(F.transform("tickers", lambda t: F.when(t.getField("is_string"), t.getField("product_id")))))
+    listed = [r[0] for r in products.select("product_id").where("product_id IS NOT NULL").distinct().limit(LISTED_PRODUCTS + 1).collect()]
+    if len(listed) <= LISTED_PRODUCTS:
+        return tickers.where(F.exists(ids, lambda i: i.isin(listed))).select(*columns)
+    # A frame naming several products matches several times; one row per msg_id stays.
+    named = tickers.select(*columns, F.explode(ids).alias("_pid"))
+    return named.join(products.select(F.col("product_id").alias("_pid")), "_pid", "left_semi").select(*columns).dropDuplicates(["msg_id"])
 
 
 def archive_records(frames: DataFrame, exchange: str, ingest_time: Column | None = None, value_col: str = "value") -> DataFrame:

@@ -83,9 +83,8 @@ def enrich_tickers(frames: DataFrame, value_col: str = "value") -> DataFrame:
     and imbalance are computed on the decimals and written as plain decimal
     text (imbalance is null when the size sum is 0).
     """
-    written = quote_numbers(F.col(value_col), TICKER_DECIMALS)
-    tickers = pin(frames.select("msg_id", FR.typed_tickers(written).alias("_all")), ["_all"])
-    staged = tickers.select("msg_id", F.explode("_all").alias("_t"))
+    written = pin(frames.select("msg_id", quote_numbers(F.col(value_col), TICKER_DECIMALS).alias("written")), ["written"])
+    staged = FR.typed_tickers(written, "written", keep=["msg_id"]).select("msg_id", F.explode("tickers").alias("_t"))
     tc = F.col("_t")
     dec = {d: decimal_from_text(tc.getField(d)) for d in TICKER_DECIMALS}
     ok = tc.getField("is_string")

@@ -28,7 +28,7 @@ SECOND_NS = 1_000_000_000
 
 def frame_quality_by_product(frames: DataFrame) -> DataFrame:
     """Tickers per UTC hour of arrival and product: all, usable, invalid, and with both sizes zero."""
-    tickers = frames.select(utc_hour(F.col("broker_ts")).alias("hour"), F.explode(typed_tickers(F.col("value"))).alias("t"))
+    tickers = typed_tickers(frames, keep=["broker_ts"]).select(utc_hour(F.col("broker_ts")).alias("hour"), F.explode("tickers").alias("t"))
     typed = tickers.select("hour", F.coalesce("t.product_id", F.lit("")).alias("product_id"), F.col("t.is_string"), *[decimal_from_text(F.col(f"t.{d}")).alias(d) for d in TICKER_DECIMALS])
     typed = pin(typed, TICKER_DECIMALS)
     valid = F.coalesce("is_string", F.lit(False))
