@@ -6,7 +6,7 @@ import bisect
 import datetime as dt
 import json
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import Decimal, getcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from tickline.operators.reports import schema_changes
 from tickline.plans import jobs as J
 
 
+getcontext().prec = 60
+
+
 @pytest.fixture(params=["sf001", "odd"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -56,6 +59,27 @@ def test_volume_bars(spark, folder):
         assert r.volume == pytest.approx(float(sum(x[3] for x in q)), rel=1e-12)
 
 
+def _median(values: list[Decimal]) -> Decimal:
+    values = sorted(values)
+    return (values[(len(values) - 1) // 2] + values[len(values) // 2]) / 2
+
+
+def test_bad_ticks(spark, folder, monkeypatch):
+    monkeypatch.setattr(series, "BLOCK_TICKS", 64)
+    rows, want = defaultdict(list), Counter()
+    for r in series.priced_quotes(J.usable_quotes(spark, folder)).collect():
+        rows[r.symbol].append((r.exchange_ts_ns, r.sequence_num, r.price))
+    for symbol, ticks in rows.items():
+        ticks.sort()
+        for i, (ns, number, price) in enumerate(ticks):
+            near = [t[2] for t in ticks[max(0, i - 10) : i + 11]]
+            median = _median(near)
+            usual, distance = _median([abs(p - median) for p in near]), abs(price - median)
+            want[symbol, ns, number, float(price), float(median), distance > 5 * usual and distance > Decimal("0.05") * abs(median)] += 1
+    got = Counter(map(tuple, J.bad_tick_filter(spark, folder).collect()))
+    assert got == want and 0 < sum(n for k, n in got.items() if k[-1]) < sum(got.values()) // 10
+
+
 def test_candles_without_gaps(spark, folder):
     by_symbol = defaultdict(dict)
     for r in J.candles_keep_nulls(spark, folder).where("width = '1m'").collect():

@@ -432,6 +432,12 @@ def volume_bars(spark: SparkSession, folder: str, volume: int = 100) -> DataFram
     return SR.volume_bars(TB.staged(quotes, "priced_quotes"), volume)
 
 
+def bad_tick_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks of the raw frames, flagged where the price lies far from the ticks around it, so that candles can leave them out."""
+    quotes = SR.priced_quotes(FT.usable_quotes(FR.flatten_tickers(_raw(spark, folder))))
+    return SR.flag_bad_ticks(TB.staged(quotes, "priced_quotes"))
+
+
 def gap_filled_candles(spark: SparkSession, folder: str, width: str = "1m") -> DataFrame:
     """Candles with a row for every minute, for charts and models that need one."""
     candles = C.candles(_loaded(spark, folder, keep_nulls=True), width, keep_nulls=True)
