@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.timestamps import utc_date
 from tickline.operators.candles import finish, merge_candles, partials_all_widths
-from tickline.sources.loads import exists, load_folders, read_folders, read_loads, replace_loads, write_folders
+from tickline.sources.loads import load_folders, read_folders, read_loads, replace_loads, write_folders
 from tickline.schemas import ARCHIVE_PARTITIONS, CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS, MEASURES
 
 FEATURE_TABLE_SCHEMA = (
@@ -211,7 +211,7 @@ def write_archive(records: DataFrame, path: str, load: str = "full", max_records
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive with its directory keys as INT columns."""
-    return _read(spark, path, ARCHIVE_SCHEMA).select("ingest_time", "exchange", "payload", *ARCHIVE_PARTITIONS[1:])
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("ingest_time", "exchange", "payload", *ARCHIVE_PARTITIONS[1:])
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

@@ -29,6 +29,7 @@ from tickline.operators import live as LV
 from tickline.sources import tables as TB
 from tickline.schemas import CANDLE_COLUMNS, FEATURE_TABLE_COLUMNS, MEASURES
 from tickline.sources import transport as TR
+from tickline.sources.loads import exists, read_folders
 
 FEATURE_CHECKPOINT_INTERVAL = {"processingTime": "10 seconds"}
 ARCHIVE_FILE_ROWS = 500
@@ -175,8 +176,8 @@ def closed_candles(messages: DataFrame, width: str, lateness: str, sink_path: st
             dates = {r["date"] for r in own.select("date").distinct().collect()}
             if before and before.latest:
                 dates |= {before.open_since + dt.timedelta(days=i) for i in range((now.day - before.open_since).days + 1)}
-            folders = [f"date={d}" for d in sorted(dates) if TB.exists(spark, f"{partials_path}/date={d}")]
-            known = TB.read_folders(spark, partials_path, _PARTIALS, folders).where(F.col("batch").startswith(query) & (F.col("batch") <= key))
+            folders = [f"date={d}" for d in sorted(dates) if exists(spark, f"{partials_path}/date={d}")]
+            known = read_folders(spark, partials_path, _PARTIALS, folders).where(F.col("batch").startswith(query) & (F.col("batch") <= key))
             end = F.timestamp_micros(F.unix_micros("ts") + seconds * 1_000_000) + slack
             touched = own.select("symbol", "ts", "date").where(end <= F.lit(now.latest))
             closing = known.where(end <= F.lit(now.latest))
