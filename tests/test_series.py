@@ -8,6 +8,7 @@ import json
 from collections import Counter, defaultdict
 from decimal import Decimal, getcontext
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,29 @@ def test_candles_without_gaps(spark, folder):
     assert all(r.open == r.close for r in got if r.filled)
 
 
+def test_return_correlations(spark, tiny):
+    minute, quotes = 60 * 10**9, defaultdict(list)
+    for r in J.load_features(spark, tiny).where("mid > 0").collect():
+        quotes[r.symbol].append((r.exchange_ts_ns, r.sequence_num, r.mid))
+    gains = {}
+    for symbol, rows in quotes.items():
+        closes = {ns // minute: mid for ns, _, mid in sorted(rows)}
+        last, own = closes[min(closes)], {}
+        for m in range(min(closes) + 1, max(closes) + 1):
+            own[m], last = closes.get(m, last) / last - 1, closes.get(m, last)
+        gains[symbol] = own
+    want = {}
+    for a in gains:
+        for b in gains:
+            both = gains[a].keys() & gains[b].keys()
+            if a.encode() < b.encode() and both:
+                x, y = (np.array([gains[s][m] for m in sorted(both)]) for s in (a, b))
+                want[a, b] = len(both), np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else None
+    got = {(r.symbol_a, r.symbol_b): (r.minutes, r.correlation) for r in J.return_correlations(spark, tiny).collect()}
+    assert got.keys() == want.keys() and len(want) > 10
+    assert all(got[k][0] == n and got[k][1] == (c if c is None else pytest.approx(c, abs=1e-9)) for k, (n, c) in want.items())
+
+
 def test_spread_quantiles_over_daily_loads(spark, folder):
     spreads = defaultdict(list)
     for r in J.load_features(spark, folder).where("mid <> 0").collect():

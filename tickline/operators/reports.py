@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.json_values import decimal_from_text
+from tickline.functions.statistics import correlation
 from tickline.functions.timestamps import utc_date, utc_hour
 from tickline.operators.candles import bucket_start
 from tickline.operators.frames import frame_sequence, typed_tickers
@@ -89,8 +90,7 @@ def imbalance_signal(rows: DataFrame, seconds: int = 60) -> DataFrame:
     ends = quotes.groupBy("symbol").agg(F.max("at").alias("end"))
     outcomes = quotes.join(ends, "symbol").where(F.col("at") <= F.col("end") - span).join(later, ["symbol", "at"])
     outcomes = outcomes.select("symbol", "imbalance", ((F.col("later") / F.col("mid") - 1) * 10000).alias("outcome"))
-    varies = (F.min("imbalance") < F.max("imbalance")) & (F.min("outcome") < F.max("outcome"))
-    return outcomes.groupBy("symbol").agg(F.count("*").alias("quotes"), F.when(varies, F.corr("imbalance", "outcome")).alias("correlation"))
+    return outcomes.groupBy("symbol").agg(F.count("*").alias("quotes"), correlation("imbalance", "outcome").alias("correlation"))
 
 
 def arrival_delays(rows: DataFrame, arrived: str = "broker_ts") -> DataFrame:

@@ -442,3 +442,9 @@ def gap_filled_candles(spark: SparkSession, folder: str, width: str = "1m") -> D
     """Candles with a row for every minute, for charts and models that need one."""
     candles = C.candles(_loaded(spark, folder, keep_nulls=True), width, keep_nulls=True)
     return SR.gap_filled(TB.staged(candles, "candles"), width)
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the mid prices of every two products move together from minute to minute."""
+    mids = TB.staged(SR.minute_mids(_loaded(spark, folder)), "minute_mids")
+    return SR.return_correlations(TB.staged(SR.gap_filled(mids), "minute_mids"))
