@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickline.operators import series
+from tickline.operators.forecast import forecast_moves
 from tickline.operators.reports import schema_changes
 from tickline.plans import jobs as J
 
@@ -161,3 +162,20 @@ def test_schema_changes_cover_all_frames(spark, folder):
     assert 0 < got["events[].tickers[].price", "string"] <= got["events", "array"] <= frames.where("object").count()
     plain = [json.loads(r.value) for r in frames.where("object AND value LIKE '{%}'").collect() if r.value.count("}{") == 0 and r.value.endswith("]}")]
     assert got["events", "array"] >= sum(isinstance(p.get("events"), list) for p in plain)
+
+
+def test_forecast_beats_a_constant(spark):
+    """Made-up quotes whose rises follow the imbalance, and whose products differ."""
+    draw = np.random.default_rng(4)
+    rows = []
+    for i in range(6000):
+        symbol, imbalance = int(draw.integers(3)), float(draw.uniform(-1, 1))
+        up = draw.random() < 1 / (1 + np.exp(-(2 * imbalance + symbol - 2)))
+        rows.append((f"P{symbol}", i, i, imbalance, 1.0 if up else 0.0))
+    outcomes = spark.createDataFrame(rows, "symbol string, at long, sequence_num long, imbalance double, outcome double")
+    got = forecast_moves(outcomes, 4000, 10).collect()
+    loss = lambda p, up: -np.mean(np.log(np.where(up, p, 1 - p)))
+    up = np.array([r.went_up for r in got])
+    share = np.mean([o > 0 for _, at, _, _, o in rows if at + 10 < 4000])
+    assert len(got) == 2000 and loss(np.array([r.p_up for r in got]), up) < loss(share, up) - 0.05
+    assert forecast_moves(outcomes.where("at >= 4000"), 4000, 10).where("p_up = 0.5").count() == 2000

@@ -76,9 +76,9 @@ def sequence_gaps(frames: DataFrame) -> DataFrame:
     return gaps.select(first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing"), F.col("at").alias("last_before"), F.col("next.at").alias("first_after"))
 
 
-def imbalance_signal(rows: DataFrame, seconds: int = 60) -> DataFrame:
-    """Per symbol: quotes with an outcome, and the correlation of size imbalance with the mid price's move
-    over the next seconds, in basis points. Quotes too near the symbol's last have no outcome yet."""
+def quote_outcomes(rows: DataFrame, seconds: int = 60) -> DataFrame:
+    """Quotes (symbol, at, sequence_num, imbalance) with the mid price's move over the next seconds, in basis
+    points. Quotes too near the symbol's last have no outcome yet and are left out."""
     span = seconds * SECOND_NS
     quotes = rows.where("mid > 0").select("symbol", F.col("exchange_ts_ns").alias("at"), "sequence_num", "mid", "imbalance")
     known = quotes.groupBy("symbol", "at").agg(F.max(F.struct("sequence_num", "mid"))["mid"].alias("last_mid"))
@@ -89,8 +89,12 @@ def imbalance_signal(rows: DataFrame, seconds: int = 60) -> DataFrame:
     later = ranged.withColumn("later", F.last("last_mid").over(ahead)).where("own = range").select("symbol", "at", "later")
     ends = quotes.groupBy("symbol").agg(F.max("at").alias("end"))
     outcomes = quotes.join(ends, "symbol").where(F.col("at") <= F.col("end") - span).join(later, ["symbol", "at"])
-    outcomes = outcomes.select("symbol", "imbalance", ((F.col("later") / F.col("mid") - 1) * 10000).alias("outcome"))
-    return outcomes.groupBy("symbol").agg(F.count("*").alias("quotes"), correlation("imbalance", "outcome").alias("correlation"))
+    return outcomes.select("symbol", "at", "sequence_num", "imbalance", ((F.col("later") / F.col("mid") - 1) * 10000).alias("outcome"))
+
+
+def imbalance_signal(rows: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per symbol: quotes with an outcome, and the correlation of size imbalance with it."""
+    return quote_outcomes(rows, seconds).groupBy("symbol").agg(F.count("*").alias("quotes"), correlation("imbalance", "outcome").alias("correlation"))
 
 
 def arrival_delays(rows: DataFrame, arrived: str = "broker_ts") -> DataFrame:

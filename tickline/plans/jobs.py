@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickline.functions.timestamps import utc_date, utc_hour
 from tickline.operators import candles as C
 from tickline.operators import features as FT
+from tickline.operators import forecast as FC
 from tickline.operators import frames as FR
 from tickline.operators import live as LV
 from tickline.operators import reports as RP
@@ -448,3 +449,10 @@ def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """How closely the mid prices of every two products move together from minute to minute."""
     mids = TB.staged(SR.minute_mids(_loaded(spark, folder)), "minute_mids")
     return SR.return_correlations(TB.staged(SR.gap_filled(mids), "minute_mids"))
+
+
+def move_forecast(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 11, 5)) -> DataFrame:
+    """The probability that a product's mid price rises within a minute, for quotes from the cutoff (UTC) on."""
+    outcomes = TB.staged(RP.quote_outcomes(_loaded(spark, folder)), "quote_outcomes")
+    start = int(cutoff.replace(tzinfo=dt.timezone.utc).timestamp()) * RP.SECOND_NS
+    return FC.forecast_moves(outcomes, start, 60 * RP.SECOND_NS)
