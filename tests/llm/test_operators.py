@@ -91,6 +91,26 @@ def test_lower_bound_never_exceeds_a_packing():
     assert packing.lower_bound(np.array([60] * 10), 100) == 10
 
 
+def test_partitions_exchange_until_nothing_is_saved(spark):
+    # Two to three pieces fill a sequence and nearly all keep a gap, so that several exchanges save some.
+    draw = random.Random(8)
+    lengths = [draw.randint(130, 250) for _ in range(3000)]
+    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], packing.PIECE)
+    packed = packing.pack(pieces, capacity=512, per_partition=50).collect()
+    assert sorted(r.doc_id for r in packed) == list(range(3000))
+    whole = packing.best_fit_decreasing(np.array(lengths), 512)[2]
+    assert len({r.sequence_id for r in packed}) <= 1.005 * len(whole)
+
+
+def test_long_texts_are_trained_on_random_chunks_of_the_whole_text():
+    long = "".join(f"{i:08d}" for i in range(100_000))
+    cut = quality_classifier.training_chunks(long)
+    places = [int(bytes(row[:8])) for row in cut]
+    assert cut.shape == (quality_classifier.TRAINING_CHUNKS, quality_classifier.CHUNK) and places == sorted(set(places))
+    assert places[0] < 20_000 and places[-1] > 80_000
+    assert (quality_classifier.training_chunks("short") == quality_classifier.chunks("short")).all()
+
+
 def test_sharding_levels_bytes_and_keeps_small_groups_whole(spark):
     draw = random.Random(3)
     texts = [" ".join("abc" for _ in range(draw.randint(1, 400))) + str(i % 700) for i in range(900)] + ["copied text " * 40] * 400
@@ -214,8 +234,30 @@ def test_blocks_stay_bounded_in_a_family_of_unlike_texts(spark, monkeypatch):
     template = " ".join(f"t{i}" for i in range(60))
     pages = [f"{template} " + " ".join(f"p{i}x{k}" for k in range(28)) for i in range(380)]
     pages += [f"{p} more" for p in pages[:20]]
+    visits, seen = near_duplicates._visits, []
+    monkeypatch.setattr(near_duplicates, "_visits", lambda *given: seen.append(visits(*given)) or seen[0])
     got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows(pages), SCHEMA)))
     assert {i: r.component_id for i, r in got.items()} == {i: i - 380 if i >= 380 else i for i in range(400)}
+    # Only the near copies visit another block, not all pages with the template.
+    assert 0 < seen[0].count() <= 40
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        n = int(draw.integers(1, 120))
+        base = draw.choice(400, n, replace=False)
+        one, two = (np.unique(np.append(base[draw.random(n) < 0.93], draw.integers(0, 400, draw.integers(1, 4)))).astype(np.uint64) for _ in range(2))
+        shared = [np.unique(draw.choice(400, 90)).astype(np.uint64) for _ in range(3)]
+        (_, _, _, (a, a_rarest), (b, b_rarest)) = near_duplicates._rarest_first([*shared, one, two], np.array([True] * 3 + [False] * 2))
+        if 100 * len(np.intersect1d(one, two)) >= 80 * len(np.union1d(one, two)):
+            assert set(a[:a_rarest]) & set(b) or set(a) & set(b[:b_rarest])
+
+
+def test_a_document_without_an_id_has_no_group(spark):
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame([(7, PASSAGE), (None, PASSAGE), (8, PASSAGE)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got if r.doc_id) == [(7, 7), (8, 7)]
+    assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
 def test_sketch_estimates_similarity():
@@ -292,3 +334,15 @@ def test_pipeline(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert 0.5 * documents.count() < packed.select("doc_id").distinct().count() < documents.count()
     assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= packing.SEQUENCE_TOKENS
+
+
+def test_pipeline_on_empty_and_awkward_tables(spark, no_documents, awkward_documents, labels, tmp_path):
+    for name, documents in {"none": no_documents, "awkward": awkward_documents}.items():
+        documents.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        docs = spark.read.parquet(f"{tmp_path}/{name}/documents.parquet")
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, f"{tmp_path}/{name}")
+            assert docs.columns == documents.columns
+        packed = corpus_pipeline.run(spark, f"{tmp_path}/{name}").collect()
+        assert {r.doc_id for r in packed} <= {r.doc_id for r in documents.collect()}

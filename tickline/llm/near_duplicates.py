@@ -8,10 +8,11 @@ band become candidates.
 
 Equal shingle sets are one class and compared once. Candidates that hang together form a family, whose
 sets meet in blocks of bounded size and are compared there by a matrix product. All blocks of a large
-family also hold its first members, which ties them together. What is still apart from the family's main
-group then visits the other blocks that hold a member with one of its bands, a bounded number of visitors
-at a time. So all candidates that could change a group are checked on full sets, and no block grows with
-the family.
+family also hold the same few members, which ties them together. What is still apart from the family's
+main group then visits other blocks, a bounded number of visitors at a time. It visits only those where a
+member of another group has one of its rarest shingles: similar sets always share one, while pages that
+only have a template in common share none. So all candidates that could change a group are checked on
+full sets, no block grows with the family, and the visits grow with the links that are still possible.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ BINS = BANDS * BAND_ROWS
 BLOCK_MEMBERS = 256
 SHARED_MEMBERS = 16
 
+#: Links of a block's members; in large families every member has a row, with its rarest shingles.
+LINKS = "a long, b long, rare array<long>, n_rarest int"
+
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Distinct hashes of size consecutive words; a shorter text is one shingle, an empty one has none."""
@@ -135,8 +139,23 @@ def _links(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(np.triu(100 * both >= SIMILAR_PERCENT * union, 1))
 
 
+def _rarest_first(sets: list[np.ndarray], shared: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """For each set the shingles of which a similar set has one too, and how many of them are the rarest.
+
+    In any common order, two similar sets share one of the first n / 9 + 1 shingles of the smaller and the
+    first n / 5 + 1 of the larger (at 0.8). The order is by how many of the family's shared members have a
+    shingle, which is the same in all its blocks and puts a template's shingles last.
+    """
+    common, holders = np.unique(np.concatenate([s for s, is_shared in zip(sets, shared) if is_shared]), return_counts=True)
+    apart = 100 - SIMILAR_PERCENT
+    for s in sets:
+        at = np.minimum(np.searchsorted(common, s), len(common) - 1)
+        order = np.argsort(np.where(common[at] == s, holders[at], 0), kind="stable")
+        yield s[order[: len(s) * apart // 100 + 1]].view(np.int64), len(s) * apart // (100 + SIMILAR_PERCENT) + 1
+
+
 def _block_linker(shingle_words: int):
-    """A function from one block's texts to the links that join its members: (a, b), a star for each group."""
+    """A function from one block's texts to the links that join its members, a star for each group."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("member").sort_values("member")
@@ -154,21 +173,24 @@ def _block_linker(shingle_words: int):
             if (moved == root).all():
                 break
             root = moved
-        joined = root != np.arange(len(members))
-        return pd.DataFrame({"a": members[joined], "b": members[root[joined]]})
+        found = pd.DataFrame({"a": members, "b": members[root], "rare": None, "n_rarest": None})
+        if not rows["shared"].any():
+            return found[found["a"] != found["b"]]
+        found["rare"], found["n_rarest"] = zip(*_rarest_first(sets, rows["shared"].to_numpy()))
+        return found
 
     return link
 
 
-def _family_links(members: DataFrame, banded: DataFrame, shingle_words: int) -> DataFrame:
-    """Verified links within families, from rows (member, family, n_members, rank, text) and the members'
-    shared bands (doc_id, hash)."""
+def _family_links(members: DataFrame, shingle_words: int) -> DataFrame:
+    """Verified links (a, b) within families, from rows (member, family, n_members, is_shared, text)."""
     link = _block_linker(shingle_words)
     blocks = F.ceil(F.col("n_members") / BLOCK_MEMBERS).cast("int")
     own = F.array(F.pmod(F.xxhash64("member"), blocks).cast("int"))
-    everywhere = F.sequence(F.lit(0), blocks - 1)
-    dealt = members.withColumn("block", F.explode(F.when((F.col("rank") <= SHARED_MEMBERS) & (blocks > 1), everywhere).otherwise(own)))
-    links = staged(dealt.select("member", "text", "family", "block").groupBy("family", "block").applyInPandas(link, "a long, b long"), "links")
+    shared = F.col("is_shared") & (blocks > 1)
+    dealt = members.select("member", "text", "family", shared.alias("shared"), F.explode(F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(own)).alias("block"))
+    compared = staged(dealt.groupBy("family", "block").applyInPandas(link, LINKS), "links")
+    links = compared.where("a <> b").select("a", "b")
 
     large = members.where(blocks > 1)
     if large.limit(1).count() == 0:
@@ -176,23 +198,30 @@ def _family_links(members: DataFrame, banded: DataFrame, shingle_words: int) ->
     groups = connected(links)
     grouped = large.select("member", "family", own[0].alias("block")).join(groups, F.col("member") == F.col("node"), "left")
     grouped = staged(grouped.select("member", "family", "block", F.coalesce("root", "member").alias("root")), "grouped")
-    sizes = grouped.groupBy("family", "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    apart = grouped.join(main, "family").where("root <> main").select("member", "family", F.col("block").alias("home"))
-    visits = staged(_visits(grouped, apart, banded), "visits")
+    visits = staged(_visits(grouped, compared.where("rare IS NOT NULL").select(F.col("a").alias("member"), "rare", "n_rarest")), "visits")
     parts = visits.groupBy("family", "block").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("parts"))
     # Salted, as the plain hash has already chosen the blocks.
     guests = visits.join(parts, ["family", "block"]).select("member", "family", "block", F.pmod(F.xxhash64("member", F.lit(1)), "parts").cast("int").alias("part"))
     hosts = grouped.join(parts, ["family", "block"]).select("member", "family", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    again = guests.unionAll(hosts).join(large.select("member", "text").hint("merge"), "member")
-    return links.unionAll(again.groupBy("family", "block", "part").applyInPandas(link, "a long, b long"))
+    again = guests.unionAll(hosts).join(large.select("member", "text", F.lit(False).alias("shared")).hint("merge"), "member")
+    return links.unionAll(again.groupBy("family", "block", "part").applyInPandas(link, LINKS).select("a", "b"))
+
+
+def _visits(grouped: DataFrame, rare: DataFrame) -> DataFrame:
+    """For each member apart from its family's main group, the other blocks that may hold a similar member
+    of another group."""
+    sizes = grouped.groupBy("family", "root").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    apart = grouped.join(main, "family").where("root <> main").drop("main")
 
+    def shingles(of: DataFrame) -> DataFrame:
+        placed = of.join(rare, "member").select(*of.columns, "n_rarest", F.posexplode("rare").alias("place", "hash"))
+        return placed.withColumn("rarest", F.col("place") < F.col("n_rarest"))
 
-def _visits(grouped: DataFrame, apart: DataFrame, banded: DataFrame) -> DataFrame:
-    """For each member apart, the blocks other than its own in which some member shares a band with it."""
-    bands_apart = banded.join(apart, F.col("doc_id") == F.col("member")).select("hash", "member", "family", "home")
-    holders = banded.join(grouped, F.col("doc_id") == F.col("member")).groupBy("hash").agg(F.collect_set("block").alias("blocks"))
-    return bands_apart.join(holders, "hash").select("member", "family", "home", F.explode("blocks").alias("block")).where("block <> home").select("member", "family", "block").distinct()
+    hosts = shingles(grouped).groupBy("family", "hash", "block").agg(F.max("rarest").alias("host_rarest"), F.min("root").alias("low"), F.max("root").alias("high"))
+    guests = shingles(apart).select("family", "hash", "member", "root", "rarest", F.col("block").alias("home"))
+    met = guests.join(hosts, ["family", "hash"]).where("block <> home AND (rarest OR host_rarest) AND (low <> root OR high <> root)")
+    return met.select("member", "family", "block").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -212,13 +241,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     stars = found.join(found.groupBy("hash").agg(F.min("doc_id").alias("first")), "hash").where("doc_id <> first")
     families = staged(connected(stars.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))), "families")
     sizes = families.groupBy("root").agg(F.count("*").alias("n_members"), F.sort_array(_smallest("node")).alias("firsts"))
-    members = families.join(sizes, "root").select(F.col("node").alias("member"), F.col("root").alias("family"), "n_members", F.when(F.array_contains("firsts", F.col("node")), 1).otherwise(SHARED_MEMBERS + 1).alias("rank"))
+    members = families.join(sizes, "root").select(F.col("node").alias("member"), F.col("root").alias("family"), "n_members", F.array_contains("firsts", F.col("node")).alias("is_shared"))
     # Texts are always dealt by doc_id: a broadcast of the members would grow with the corpus.
     with_text = members.join(known.hint("merge"), F.col("member") == F.col("doc_id")).select(*members.columns, "text")
 
-    groups = connected(_family_links(staged(with_text, "members"), found, shingle_words))
+    groups = connected(_family_links(staged(with_text, "members"), shingle_words))
     roots = classes.select(*same, "member").join(groups, F.col("member") == F.col("node"), "left").select(*same, F.coalesce("root", "member").alias("component"))
-    component = F.coalesce("component", "doc_id").alias("component_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     return sketches.select("doc_id", *same).join(roots, same, "left").select("doc_id", "n_shingles", component)
 
 

@@ -5,7 +5,7 @@ to partitions of a few thousand, and each partition packs its own best-fit decre
 functions give a lower bound on any packing's sequence count. A partition that meets its bound is
 certified: it gives up only its emptiest sequence. One with a gap gives up every sequence that isn't
 full. What is given up is dealt to new, fewer partitions and packed again, until one partition holds
-the rest. Each pass holds a small share of the one before, so no task sees more than its few thousand.
+the rest or an exchange saves no sequence. No task sees more than its few thousand pieces.
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets, room
 
 
-def _partition_packer(capacity: int, attempt: int, last: bool):
+def _partition_packer(capacity: int, attempt: int):
     """A function that packs one partition's pieces and marks the sequences that it gives up."""
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -144,11 +144,11 @@ def _partition_packer(capacity: int, attempt: int, last: bool):
         bins, offsets, room = best_fit_decreasing(lengths, capacity)
         space = np.array(room)
         certified = len(room) == lower_bound(lengths, capacity)
-        given_up = (space > 0) & (not last)
+        given_up = space > 0
         if certified:
             given_up &= np.arange(len(room)) == space.argmax()
-        # Partition, attempt and sequence make the number unique: 6 and 25 bits for the latter two.
-        number = (np.int64(key[0]) << 31) + (attempt << 25) + bins
+        # Partition, attempt and sequence make the number unique: 11 and 20 bits for the latter two.
+        number = (np.int64(key[0]) << 31) + (attempt << 20) + bins
         return rows.drop(columns="part").assign(sequence_id=number, offset=offsets, certified=certified, given_up=given_up[bins])
 
     return packed
@@ -160,18 +160,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_partition: int
     certified tells whether the partition that packed the sequence met its lower bound. Pieces that are
     repeated rows are packed as often as they occur. An empty table gives an empty result.
     """
-    waiting, done, last, before = staged(pieces, "pieces"), [], False, None
-    while not last:
-        attempt, count = len(done), waiting.count()
-        parts = max(1, -(-count // per_partition))
-        # Sizes that leave gaps everywhere aren't packed better by another exchange.
-        last = parts == 1 or (before is not None and count > before / 2)
-        before = count
-        dealt = waiting.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(attempt)), F.lit(parts)))
-        result = staged(dealt.groupBy("part").applyInPandas(_partition_packer(capacity, attempt, last), PACKED), "packed")
+    waiting, done, given_up = staged(pieces, "pieces"), [], None
+    while True:
+        parts = max(1, -(-waiting.count() // per_partition))
+        dealt = waiting.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(len(done))), F.lit(parts)))
+        result = staged(dealt.groupBy("part").applyInPandas(_partition_packer(capacity, len(done)), PACKED), "packed")
+        # Each sequence has one piece at offset 0.
+        used, open_now = result.where("offset = 0").agg(F.count("*"), F.count_if("given_up")).first()
+        if parts == 1 or given_up is not None and used >= given_up:
+            return reduce(DataFrame.unionAll, [*done, result]).drop("given_up")
         done.append(result.where(~F.col("given_up")))
-        waiting = result.where("given_up").select(*pieces.columns)
-    return reduce(DataFrame.unionAll, done).drop("given_up")
+        waiting, given_up = result.where("given_up").select(*pieces.columns), open_now
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,9 @@
 A text is read as overlapping chunks of bytes that together cover all of it. Learned filters slide over
 each chunk and are max-pooled there; the chunks' pooled values are averaged and maximised over the
 document, and a hidden layer combines them into one probability. Since a filter's first layer reads
-single bytes, it is applied as a sum of table lookups. Training uses a bounded sample of labelled texts
-on the driver; the fitted network is a few hundred kilobytes and scores texts where they are read.
+single bytes, it is applied as a sum of table lookups. Training uses a bounded sample of labelled texts,
+of which the driver gets a bounded number of random chunks each; the fitted network is a few hundred
+kilobytes and scores texts where they are read.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tickline.llm.labelled import is_held_out, training_texts
 CHUNK, STEP = 256, 192
 WIDTH, FILTERS, HIDDEN = 5, 32, 16
 TRAINING_TEXTS = 6000
+#: Random chunks of each training text, 8 kB at most: more than the fit draws from one text.
+TRAINING_CHUNKS = 32
 CHUNKS_AT_ONCE = 128
 
 
@@ -71,7 +74,15 @@ class ByteNetwork:
         return self.combine(self.pool(np.concatenate(rows)), of, len(rows))[0]
 
 
-def fit(sample: list[tuple[str, int]], passes: int = 6, batch: int = 32, chunks_each: int = 4, rate: float = 0.004, seed: int = 7) -> ByteNetwork:
+def training_chunks(text: str) -> np.ndarray:
+    """The text's chunks, or a random choice of them from the whole text if there are many."""
+    rows = chunks(text)
+    if len(rows) <= TRAINING_CHUNKS:
+        return rows
+    return rows[np.sort(np.random.default_rng(len(text)).choice(len(rows), TRAINING_CHUNKS, replace=False))]
+
+
+def fit(sample: list[tuple[np.ndarray, int]], passes: int = 6, batch: int = 32, chunks_each: int = 4, rate: float = 0.004, seed: int = 7) -> ByteNetwork:
     """Fit by Adam on random chunks of each text. Without any example every text gets the same score."""
     random = np.random.default_rng(seed)
     draw = lambda *shape, scale: random.normal(0, scale, shape).astype(np.float32)
@@ -80,7 +91,7 @@ def fit(sample: list[tuple[str, int]], passes: int = 6, batch: int = 32, chunks_
     net = ByteNetwork(draw(WIDTH, 256, FILTERS, scale=0.3), draw(2 * FILTERS, HIDDEN, scale=0.15), np.zeros(HIDDEN, np.float32), draw(HIDDEN, scale=0.2), np.array([bias], np.float32))
     weights = [net.tables, net.hidden, net.hidden_bias, net.out, net.out_bias]
     means, squares = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    rows, labels = [chunks(t) for t, _ in sample], np.array([y for _, y in sample], np.float32)
+    rows, labels = [r for r, _ in sample], np.array([y for _, y in sample], np.float32)
     steps = max(passes * len(sample) // batch, 400) if sample else 0
     for step in range(1, steps + 1):
         chosen = random.integers(len(sample), size=batch)
@@ -114,7 +125,13 @@ def _gradients(net: ByteNetwork, rows: np.ndarray, of: np.ndarray, labels: np.nd
 
 def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> ByteNetwork:
     """Fit the network to labels.quality on at most limit documents that aren't held out."""
-    return fit([(r["text"], r["label"]) for r in training_texts(documents, labels, "quality", limit).collect()])
+
+    @F.pandas_udf("binary")
+    def cut(many: pd.Series) -> pd.Series:
+        return many.map(lambda text: training_chunks(text).tobytes())
+
+    sample = training_texts(documents, labels, "quality", limit).select(cut("text").alias("chunks"), "label").collect()
+    return fit([(np.frombuffer(r["chunks"], np.uint8).reshape(-1, CHUNK), r["label"]) for r in sample])
 
 
 def quality_score(text: Column, network: ByteNetwork) -> Column:
