@@ -91,15 +91,18 @@ def test_lower_bound_never_exceeds_a_packing():
     assert packing.lower_bound(np.array([60] * 10), 100) == 10
 
 
-def test_partitions_exchange_until_nothing_is_saved(spark):
+def test_partitions_exchange_until_nothing_is_saved(spark, monkeypatch):
     # Two to three pieces fill a sequence and nearly all keep a gap, so that several exchanges save some.
     draw = random.Random(8)
     lengths = [draw.randint(130, 250) for _ in range(3000)]
-    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], packing.PIECE)
-    packed = packing.pack(pieces, capacity=512, per_partition=50).collect()
-    assert sorted(r.doc_id for r in packed) == list(range(3000))
-    whole = packing.best_fit_decreasing(np.array(lengths), 512)[2]
-    assert len({r.sequence_id for r in packed}) <= 1.005 * len(whole)
+    staged, tables = packing.staged, []
+    monkeypatch.setattr(packing, "staged", lambda df, name: tables.append(staged(df, name)) or tables[-1])
+    packed = packing.pack(spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], packing.PIECE), capacity=512, per_partition=50)
+    assert sorted(r.doc_id for r in packed.select("doc_id").collect()) == list(range(3000))
+    passes = [t.where("offset = 0").agg(F.count("*"), F.count_if("given_up")).first() for t in tables[1:]]
+    saved = [before[1] - after[0] for before, after in zip(passes, passes[1:])]
+    assert all(s > 0 for s in saved[:-1])
+    assert saved[-1] <= 0 or tables[-1].count() <= 50
 
 
 def test_long_texts_are_trained_on_random_chunks_of_the_whole_text():
