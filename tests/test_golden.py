@@ -254,3 +254,14 @@ def test_enrich_then_relay(spark):
     live = {r.msg_id: r for r in LV.frames_to_live_ticks(df).collect()}
     assert set(live) == {0, 1}
     assert float(live[1].imbalance) == 0
+
+
+def test_decimal_texts_are_told_by_shape_or_by_value(spark):
+    """The short check of a decimal agrees with typing it, at the limits of the type too."""
+    from tickline.functions.json_values import decimal_from_text, is_decimal_text
+
+    texts = ["1", "-0.5", "1.", ".5", "+1", "1e3", "1e18", "9" * 18, "9" * 19, "0" * 19 + "1", "0." + "9" * 18, "0." + "9" * 19, f"{'9' * 18}.{'9' * 19}"]
+    texts += ["", " ", " 2 ", "2\n", "1_000", "1,5", "NaN", "Infinity", "-", "--1", "\u0661", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_decimal_text(F.col("t")).alias("short"), decimal_from_text(F.col("t")).isNotNull().alias("typed")).collect()
+    assert [r.short for r in rows] == [r.typed for r in rows]
+    assert {r.t for r in rows if r.short} >= {"1", "-0.5", "9" * 18}
