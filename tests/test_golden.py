@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 from decimal import Decimal
 
 import pytest
@@ -17,6 +18,7 @@ from tickline.operators import candles as C
 from tickline.operators import features as FT
 from tickline.operators import frames as FR
 from tickline.operators import live as LV
+from tickline.sources import tables as TB
 
 ORDER = ["price", "bid", "ask", "bid_qty", "ask_qty", "mid", "spread", "spread_bps", "imbalance"]
 
@@ -265,3 +267,28 @@ def test_decimal_texts_are_told_by_shape_or_by_value(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_decimal_text(F.col("t")).alias("short"), decimal_from_text(F.col("t")).isNotNull().alias("typed")).collect()
     assert [r.short for r in rows] == [r.typed for r in rows]
     assert {r.t for r in rows if r.short} >= {"1", "-0.5", "9" * 18}
+
+
+def test_live_ticks_parse_decimals_in_strings_once(spark):
+    """Made-up messages: whether a decimal stands in a string or bare, repeated or padded, it stays as it was written."""
+    TB.use_utc(spark)
+    message = '{"product_id": "A", %s, "best_bid": "1", "best_ask": "2", "best_bid_quantity": "0", "best_ask_quantity": "-0.10", "spread": "1", "mid": "1.5", "imbalance": "0"}'
+    prices = {
+        '"price": " 100.50 "': "100.50",
+        '"price": 100.50': "100.50",
+        '"price": 1, "price": "2.0"': "2.0",
+        '"price": "2.0", "price": 1.10': "1.10",
+        '"price": "1e3"': "1e3",
+        '"price": "+.5"': "+.5",
+        '"price": "1,000"': None,
+        '"price": "1234567890123456789"': None,
+        '"price": ""': None,
+        '"price": null': None,
+        '"price": true': None,
+        '"size": "1"': None,
+    }
+    values = [message % p for p in prices] * 2 + [None, "", "{"]
+    ticks = LV.live_ticks(spark.createDataFrame(list(enumerate(values)), "msg_id long, value string"))
+    got = {r.msg_id: r.price for r in ticks.collect()}
+    assert got == {i: p for i, p in enumerate([*prices.values()] * 2) if p is not None}
+    assert re.search(r"THEN _e#\d+ ELSE try_variant_get", ticks._jdf.queryExecution().optimizedPlan().toString())

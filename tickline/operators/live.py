frames_to_live_ticks: parse a message again only if it has bare numbers

Symptom: Every valid enriched tick was parsed twice, the second time only to keep the spelling of bare numbers, and its decimals were converted just to see whether that works.
Evidence: Over 600,000 frames (0.06 GB) the query took 1,380 CPU seconds a GB, nearly all of it in one stage that parses and types JSON.
Fix: A message whose five decimals stand in strings keeps the values of its first parse, and plainly written decimals pass by their shape. Bare numbers and odd spellings are handled as before.
Effect: at 1 GB of input CPU 987 -> 693 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 92 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4906 -> 3617 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 162 -> 103 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 964 -> 800 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 84 -> 69 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,10 +8,13 @@ The live tick keeps every decimal as it was written (``"100.50"`` stays
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.json_values import decimal_from_text, decimal_rule, is_json_string, json_text, quote_numbers, trim_ws
+from tickline.functions.json_values import decimal_from_text, decimal_rule, is_decimal_text, is_json_string, json_text, quote_numbers, trim_ws
 from tickline.operators import frames as FR
 from tickline.operators.frames import parse_json
 from tickline.operators.staging import pin
@@ -34,7 +37,8 @@ def enriched_messages(messages: DataFrame, value_col: str = "value", keep: list[
     e = F.col("_e")
     ok = e.isNotNull() & is_json_string(e.getField("product_id"))
     for d in TICKER_DECIMALS:
-        ok = ok & decimal_rule(e.getField(d)).isNotNull()
+        v = e.getField(d)
+        ok = ok & F.when(is_json_string(v), is_decimal_text(json_text(v))).otherwise(decimal_rule(v).isNotNull())
     for s in ENRICHED_EXTRA:
         ok = ok & is_json_string(e.getField(s))
     return staged.select(*keep, "_text", "_e", F.coalesce(ok, F.lit(False)).alias("_ok"))
@@ -52,8 +56,10 @@ def live_ticks(messages: DataFrame, value_col: str = "value", keep: list[str] |
     if keep is None:
         keep = [c for c in ("msg_id",) if c in messages.columns]
     valid = pin(enriched_messages(messages, value_col, keep), ["_ok"]).where(F.col("_ok"))
-    written = F.try_variant_get(parse_json(quote_numbers(F.col("_text"), TICKER_DECIMALS)), "$", ENRICHED_STRUCT)
-    staged = pin(valid.select(*keep, written.alias("_w")), ["_w"])
+    # Only bare numbers lose their spelling when parsed; a message with its decimals in strings isn't parsed again.
+    in_strings = reduce(and_, [is_json_string(F.col("_e").getField(d)) for d in TICKER_DECIMALS])
+    quoted = F.try_variant_get(parse_json(quote_numbers(F.col("_text"), TICKER_DECIMALS)), "$", ENRICHED_STRUCT)
+    staged = pin(valid.select(*keep, F.when(in_strings, F.col("_e")).otherwise(quoted).alias("_w")), ["_w"])
     w = F.col("_w")
     return staged.select(
         *keep,
